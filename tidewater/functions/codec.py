@@ -12,9 +12,11 @@ from __future__ import annotations
 import base64
 import binascii
 import json
+import sys
 import zlib
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -23,6 +25,9 @@ REASON_ENVELOPE = "envelope"
 REASON_PAYLOAD = "payload"
 REASON_DOCUMENT = "document"
 
+# Ship this module's code with the UDF, so executors need no installed package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 DECODED_TYPE = T.StructType([T.StructField("document", T.StringType()), T.StructField("reason", T.StringType())])
 
 

@@ -10,8 +10,10 @@ Nothing is deduplicated: a borrower who applies twice appears twice.
 from __future__ import annotations
 
 import json
+import sys
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -165,6 +167,9 @@ def borrower_latest(docs: DataFrame) -> DataFrame:
 
 # --- schema inference -------------------------------------------------------
 
+# Ship this module's code with the batch function, so executors need no installed package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 PATH_KIND_SCHEMA = T.StructType([T.StructField("path", T.StringType()), T.StructField("kind", T.StringType())])
 
 

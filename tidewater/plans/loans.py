@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tidewater.operators import documents as docs
+from tidewater.sinks.batches import append_catalog_batch, write_partitions
 from tidewater.sources.tables import read_table
 
 KEEP = ["msg_id", "queue_id", "queue_offset", "store_timestamp"]
@@ -62,3 +66,47 @@ def borrower_latest(spark: SparkSession, tables_dir: str) -> DataFrame:
 def json_schema_infer(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Leaf paths and types over all decoded documents, to pin the streaming schema."""
     return docs.infer_paths(docs.decoded(_messages(spark, tables_dir), keep=["msg_id"]))
+
+
+# --- daily batches ------------------------------------------------------------
+
+# Day 0 of the daily loan batches: 2026-03-02 00:00 UTC.
+BATCH_EPOCH = dt.datetime(2026, 3, 2, tzinfo=dt.timezone.utc)
+BORROWER_APPEND_COLUMNS = ["borrower_id_no", "id_no", "name", "age", "mobile_phone"]
+
+
+def with_day_batch(messages: DataFrame, epoch: dt.datetime = BATCH_EPOCH) -> DataFrame:
+    """Add ``batch_id``: whole UTC days from ``epoch`` to ``store_timestamp``."""
+    seconds = F.unix_seconds(F.col("store_timestamp")) - F.lit(int(epoch.timestamp()))
+    return messages.withColumn("batch_id", F.floor(seconds / F.lit(86_400)).cast("long"))
+
+
+def _day_messages(spark: SparkSession, tables_dir: str, days: list[int] | None) -> DataFrame:
+    msgs = with_day_batch(_messages(spark, tables_dir))
+    return msgs if days is None else msgs.where(F.col("batch_id").isin([int(d) for d in days]))
+
+
+def archive_days(spark: SparkSession, tables_dir: str, archive_path: str, days: list[int] | None = None) -> None:
+    """Archive decoded documents of the given days (all by default), one folder per topic and day.
+
+    Writing a day again replaces only that day's folders.
+    """
+    decoded = docs.decoded(_day_messages(spark, tables_dir, days),
+                           keep=["topic", "batch_id", "msg_id", "queue_offset"])
+    write_partitions(decoded.select("topic", "batch_id", "msg_id", "queue_offset", "document"),
+                     archive_path, ["topic", "batch_id"])
+
+
+def read_archive(spark: SparkSession, archive_path: str) -> DataFrame:
+    return spark.read.parquet(archive_path).select("topic", "batch_id", "msg_id", "queue_offset", "document")
+
+
+def append_borrowers_days(spark: SparkSession, tables_dir: str, table: str, days: list[int] | None = None,
+                          location: str | None = None) -> None:
+    """Append the borrower rows of the given days to catalog table ``table`` (created if missing).
+
+    Each day is its own ``batch_id`` partition; appending a day again replaces it.
+    """
+    parsed = docs.parse_documents(docs.decoded(_day_messages(spark, tables_dir, days), keep=["batch_id"]))
+    rows = docs.extract_borrower(docs.route(parsed), keep=["batch_id"])
+    append_catalog_batch(spark, table, rows.select(*BORROWER_APPEND_COLUMNS, "batch_id"), location=location)
