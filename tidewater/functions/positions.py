@@ -15,12 +15,12 @@ ENTRY_PATTERN = r"^[0-9]+:[0-9]+$"
 
 def entry_partition(entry: Column) -> Column:
     """Partition number of a trimmed entry, null if absent or out of INT range."""
-    return F.split(entry, ":").getItem(0).try_cast("int")
+    return F.get(F.split(entry, ":"), 0).try_cast("int")
 
 
 def entry_offset(entry: Column) -> Column:
     """Offset of a trimmed entry, null if absent or out of BIGINT range."""
-    return F.split(entry, ":").getItem(1).try_cast("bigint")
+    return F.get(F.split(entry, ":"), 1).try_cast("bigint")
 
 
 def entry_is_valid(entry: Column) -> Column:

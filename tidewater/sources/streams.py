@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.sources.tables import LOG_COLUMNS, table_path
+from tidewater.sources.tables import LOG_COLUMNS
 
 
 def stream_table(spark: SparkSession, folder: str, name: str, glob: str | None = None,
@@ -20,11 +20,11 @@ def stream_table(spark: SparkSession, folder: str, name: str, glob: str | None =
     """Stream the Parquet files of table ``name`` from ``folder``.
 
     ``glob`` selects the files (default ``<name>.parquet``); the schema comes
-    from the table's footer, so no inference runs per batch.
+    from the files' footers once, so no inference runs per batch.
     """
-    schema = spark.read.parquet(table_path(folder, name)).schema
-    reader = (spark.readStream.schema(schema)
-              .option("pathGlobFilter", glob or f"{name}.parquet"))
+    pattern = glob or f"{name}.parquet"
+    schema = spark.read.option("pathGlobFilter", pattern).parquet(folder).schema
+    reader = spark.readStream.schema(schema).option("pathGlobFilter", pattern)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
     return reader.parquet(folder)
