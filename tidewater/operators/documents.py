@@ -89,8 +89,13 @@ def undecodable(messages: DataFrame, keep: list[str] | None = None) -> DataFrame
 
 
 def parse_documents(docs: DataFrame, text: str = "document", out: str = "doc") -> DataFrame:
-    """Parse document text against the pinned schema into struct column ``out``."""
-    return docs.withColumn(out, F.from_json(F.col(text), DOCUMENT_SCHEMA))
+    """Parse document text against the pinned schema into struct column ``out``.
+
+    The parse sits behind a one-row generator, so routing filters on the
+    document stay above it instead of repeating the parse.
+    """
+    parsed = F.struct(*[F.col(c) for c in docs.columns], F.from_json(F.col(text), DOCUMENT_SCHEMA).alias(out))
+    return docs.select(F.inline(F.array(parsed)))
 
 
 def route(docs: DataFrame, path: str = "doc.interfaceName", value: str = LOAN_APPLY) -> DataFrame:

@@ -60,18 +60,16 @@ def parse_records(log: DataFrame, model: T.StructType, keep: list[str] | None =
     bad = is_malformed(F.col("_text"), F.col("_rec"))
     fields = [F.when(bad, F.lit(None).cast(f.dataType)).otherwise(F.col("_rec")[f.name]).alias(f.name)
               for f in model.fields]
-    return parsed.select(*keep, *fields, bad.alias("malformed"),
-                         F.col("_text").isNull().alias("tombstone"))
+    row = F.struct(*fields, bad.alias("malformed"), F.col("_text").isNull().alias("tombstone"))
+    # A one-row generator keeps later filters on the parsed fields above the
+    # parse; pushed below it, each filter would inline from_json again.
+    return parsed.select(*keep, F.inline(F.array(row)))
 
 
 def _all_null(cols: list[str]) -> Column:
     return reduce(lambda a, b: a & b, [F.col(c).isNull() for c in cols])
 
 
-def _any_null(cols: list[str]) -> Column:
-    return reduce(lambda a, b: a | b, [F.col(c).isNull() for c in cols])
-
-
 def empty_to_null(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """Store ``""`` as null in string columns (all top-level ones by default).
 

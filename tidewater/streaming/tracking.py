@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidewater.operators import offsets as off
+from tidewater.operators.sizing import broadcast_if_small
 from tidewater.sinks.batches import read_or_empty, write_partitions
 from tidewater.streaming.runner import run_to_end
 
@@ -39,7 +40,7 @@ Process = Callable[[DataFrame, int], None]
 
 def _start_filter(log_stream: DataFrame, positions: DataFrame) -> DataFrame:
     """Stream rows at or after their partition's start; unsaved partitions pass whole."""
-    start = F.broadcast(positions.select("topic", "partition", F.col("position").alias("_start")))
+    start = broadcast_if_small(positions.select("topic", "partition", F.col("position").alias("_start")))
     joined = log_stream.join(start, ["topic", "partition"], "left")
     return joined.where(F.col("_start").isNull() | (F.col("offset") >= F.col("_start")))
 
@@ -70,7 +71,7 @@ def track_with_ledger(log_stream: DataFrame, base_ledger: DataFrame, workdir: st
                 base_ledger.select("batch_id", *off.RANGE_COLUMNS).unionByName(
                     read_or_empty(spark, ledger_path, LEDGER_SCHEMA).where(F.col("stream_batch") < batch_id)
                     .select("batch_id", *off.RANGE_COLUMNS)))
-            ranges = off.offset_ranges(df).join(F.broadcast(current.select("topic", "partition", "position")),
+            ranges = off.offset_ranges(df).join(broadcast_if_small(current.select("topic", "partition", "position")),
                                                 ["topic", "partition"], "left")
             rows = ranges.select(
                 "topic", "partition",
@@ -102,8 +103,10 @@ def track_with_text(log_stream: DataFrame, saved_text: DataFrame, consumer: str,
     if bad:
         raise ValueError(f"malformed saved position for {consumer}: {bad[0]['entry']!r}")
 
-    def latest_saved() -> DataFrame:
+    def latest_saved(before: int | None = None) -> DataFrame:
         own = read_or_empty(spark, text_path, TEXT_SCHEMA)
+        if before is not None:
+            own = own.where(F.col("stream_batch") < before)
         last = own.agg(F.max("stream_batch")).first()[0]
         source = mine if last is None else own.where(F.col("stream_batch") == last)
         positions, _ = off.import_positions(source.select("consumer", "topic", "offsets"))
@@ -116,10 +119,13 @@ def track_with_text(log_stream: DataFrame, saved_text: DataFrame, consumer: str,
         try:
             if process is not None:
                 process(df, batch_id)
-            saved = latest_saved().drop("consumer")
+            saved = latest_saved(batch_id).drop("consumer")
             read_now = off.end_positions(df)
+            # A landed log is not in offset order, so a later batch may end
+            # below an earlier one; a saved position never moves back.
             merged = (saved.join(read_now.withColumnRenamed("position", "_read"), ["topic", "partition"], "full")
-                      .select("topic", "partition", F.coalesce("_read", "position").alias("position")))
+                      .select("topic", "partition",
+                              F.coalesce(F.greatest("_read", "position"), "_read", "position").alias("position")))
             text = off.export_positions(merged)
             write_partitions(text.select(F.lit(consumer).alias("consumer"), "topic", "offsets",
                                          F.lit(int(batch_id)).cast("long").alias("stream_batch")),
