@@ -13,6 +13,7 @@ JOBS = {
     "moving_average": bands.moving_average,
     "prior_moving_average": bands.prior_moving_average,
     "rolling_deviation": bands.rolling_deviation,
+    "band_breakouts": bands.band_breakouts,
     "log_dedup": offsets.log_dedup,
     "batch_offset_ranges": offsets.batch_offset_ranges,
     "offsets_export": offsets.offsets_export,
@@ -25,6 +26,7 @@ JOBS = {
     "offset_range_scan": offsets.offset_range_scan,
     "offset_ledger_write": offsets.offset_ledger_write,
     "start_position_scan": offsets.start_position_scan,
+    "ledger_hole_replay": offsets.ledger_hole_replay,
     "topic_stream_scan": streams.topic_stream_scan,
     "stream_checkpoint_resume": streams.stream_checkpoint_resume,
     "backlog_drain": streams.backlog_drain,

@@ -184,3 +184,11 @@ def unread_after(log: DataFrame, probes: DataFrame, ids: list[str]) -> DataFrame
         (F.col("end_offset") - F.col("position")).alias("lag"),
         (F.coalesce("_whole", F.lit(0)) + F.coalesce("_inside", F.lit(0))).cast("long").alias("unread"),
     )
+
+
+def hole_ranges(ledger: DataFrame) -> DataFrame:
+    """The ranges a consumer skipped: ``[prev_until, from_offset)`` of every ledger hole,
+    tagged with the batch that started past it."""
+    holes = ledger_gaps(ledger).where(F.col("kind") == "hole")
+    return holes.select("batch_id", *TP, F.col("prev_until").alias("from_offset"),
+                        F.col("from_offset").alias("until_offset"))

@@ -132,3 +132,10 @@ def start_position_scan(spark: SparkSession, tables_dir: str, position: str = "l
              .groupBy("queue_id").agg(F.min("queue_offset").alias("_first")))
     joined = queue.join(broadcast_if_small(first), "queue_id")
     return joined.where(F.col("queue_offset") >= F.col("_first")).select(*cols)
+
+
+def ledger_hole_replay(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log records inside the ledger's holes, which the consumer never read, with the
+    batch that skipped them; for reprocessing after a lost commit."""
+    holes = off.hole_ranges(read_table(spark, tables_dir, "offset_ledger"))
+    return off.read_ranges(read_log(spark, tables_dir, TRACKED_TOPICS), holes, carry=["batch_id"])
