@@ -98,7 +98,10 @@ def archive_days(spark: SparkSession, tables_dir: str, archive_path: str, days:
 
 
 def read_archive(spark: SparkSession, archive_path: str) -> DataFrame:
-    return spark.read.parquet(archive_path).select("topic", "batch_id", "msg_id", "queue_offset", "document")
+    """The archive with its partition columns typed as written (``batch_id`` BIGINT)."""
+    archive = spark.read.parquet(archive_path)
+    return archive.select("topic", F.col("batch_id").cast("bigint").alias("batch_id"), "msg_id", "queue_offset",
+                          "document")
 
 
 def append_borrowers_days(spark: SparkSession, tables_dir: str, table: str, days: list[int] | None = None,

@@ -14,6 +14,8 @@ Per-batch cost follows the batch size, not the table size.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -56,8 +58,9 @@ def stream_upsert(log_stream: DataFrame, target: DataFrame, model: T.StructType,
                   workdir: str, timeout_s: float | None = None) -> tuple[DataFrame, DataFrame]:
     """Run the stream to the end; return (current table, rejects).
 
-    Writes ``changes``, ``rejects`` and the compacted ``current`` table under
-    ``workdir``; the checkpoint lives at ``workdir/checkpoint``.
+    Writes ``changes`` and ``rejects`` under ``workdir``, and the compacted
+    table as a new version under ``workdir/current``; the checkpoint lives at
+    ``workdir/checkpoint``.
     """
     spark = log_stream.sparkSession
     changes_path, rejects_path = f"{workdir}/changes", f"{workdir}/rejects"
@@ -65,8 +68,9 @@ def stream_upsert(log_stream: DataFrame, target: DataFrame, model: T.StructType,
                f"{workdir}/checkpoint", timeout_s)
     changes = read_or_empty(spark, changes_path, change_schema(model, keys, log_stream.schema))
     current = upsert(target, changes.drop("batch_id"), keys, DEFAULT_ORDER)
-    current_path = f"{workdir}/current"
-    current.write.mode("overwrite").parquet(current_path)
+    # Each run compacts into a version of its own; earlier versions stay readable.
+    current_path = f"{workdir}/current/run={uuid.uuid4().hex[:12]}"
+    current.write.parquet(current_path)
     rejects = (read_or_empty(spark, rejects_path, REJECT_SCHEMA)
                .dropDuplicates(["topic", "partition", "offset"]).drop("batch_id"))
     return spark.read.parquet(current_path), rejects
