@@ -30,11 +30,12 @@ WARM = "_warm"
 DEFAULT_CHUNK_ROWS = 1 << 16
 
 
-def _null_safe_join(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
-    cond = reduce(lambda a, b: a & b, [left[k].eqNullSafe(right[k]) for k in keys])
-    joined = left.join(right, cond, "inner")
-    return joined.select(*[left[c] for c in left.columns],
-                         *[right[c] for c in right.columns if c not in keys])
+def null_safe_join(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
+    """Inner join on ``keys`` where null matches null (a null key is a series of its own)."""
+    renamed = right.select(*[F.col(k).alias(f"_rk_{k}") for k in keys],
+                           *[c for c in right.columns if c not in keys])
+    cond = reduce(lambda a, b: a & b, [F.col(k).eqNullSafe(F.col(f"_rk_{k}")) for k in keys])
+    return left.join(renamed, cond, "inner").drop(*[f"_rk_{k}" for k in keys])
 
 
 def bucket_starts(df: DataFrame, keys: list[str]) -> DataFrame:
@@ -57,7 +58,7 @@ def number_rows(df: DataFrame, keys: list[str], order: list[Column | str], bucke
         starts = bucket_starts(keyed, keys)
     inside = Window.partitionBy(*keys, BUCKET).orderBy(*order)
     ranked = keyed.withColumn("_rank", F.row_number().over(inside))
-    joined = _null_safe_join(ranked, starts.select(*keys, BUCKET, "_bucket_start"), keys + [BUCKET])
+    joined = null_safe_join(ranked, starts.select(*keys, BUCKET, "_bucket_start"), keys + [BUCKET])
     return (joined.withColumn(POSITION, F.col("_bucket_start") + F.col("_rank") - 1)
             .drop("_rank", "_bucket_start", BUCKET))
 

@@ -70,13 +70,16 @@ def upsert_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def keyed_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Batch upsert of acct_typed records into typed_target; writes the new table and rejects."""
-    classified = _classified(spark, tables_dir, TYPED_TOPIC, rec.TYPED_MODEL, rec.TYPED_KEYS)
-    target = read_table(spark, tables_dir, "typed_target")
-    changes = rec.accepted(classified).select(*rec.TYPED_MODEL.fieldNames(), *DEFAULT_ORDER)
-    table = upsert(target, changes, rec.TYPED_KEYS, DEFAULT_ORDER)
-    run = new_run_dir(spark, "keyed-upsert")
-    rec.rejects(classified).write.mode("overwrite").parquet(f"{run}/rejects")
-    table.write.mode("overwrite").parquet(f"{run}/table")
+    classified = _classified(spark, tables_dir, TYPED_TOPIC, rec.TYPED_MODEL, rec.TYPED_KEYS).persist()
+    try:
+        target = read_table(spark, tables_dir, "typed_target")
+        changes = rec.accepted(classified).select(*rec.TYPED_MODEL.fieldNames(), *DEFAULT_ORDER)
+        table = upsert(target, changes, rec.TYPED_KEYS, DEFAULT_ORDER)
+        run = new_run_dir(spark, "keyed-upsert")
+        rec.rejects(classified).write.parquet(f"{run}/rejects")
+        table.write.parquet(f"{run}/table")
+    finally:
+        classified.unpersist()
     return spark.read.parquet(f"{run}/table")
 
 

@@ -8,9 +8,10 @@ number ``position // cap`` under the checkpoint folder, sorted by slice, and
 then lands slice after slice. Each batch reads one slice, which the Parquet
 row-group statistics of the sorted stage locate without a full scan.
 
-Progress is a commit log next to the stage: a batch is committed after its
-rows are landed, and a restart resumes after the last committed batch. A
-replayed batch overwrites its own partition of the landed table.
+Progress is a commit log next to the stage, one marker file per batch
+written after the batch's rows are landed; a restart resumes after the last
+committed batch. A replayed batch overwrites its own partition of the landed
+table.
 """
 
 from __future__ import annotations
@@ -22,13 +23,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidewater.operators.sequence import POSITION, number_rows
-from tidewater.sinks.batches import append, path_exists, read_or_empty, write_partitions
+from tidewater.sinks.batches import path_exists, read_or_empty, write_partitions
 
 SLICE = "_slice"
 # Width of the offset buckets used to number rows within a partition.
 OFFSET_BUCKET = 1 << 16
-COMMIT_SCHEMA = T.StructType([T.StructField("batch_id", T.LongType()),
-                              T.StructField("committed_at", T.TimestampType())])
 
 
 def stage(log: DataFrame, cap: int, path: str) -> None:
@@ -41,6 +40,27 @@ def stage(log: DataFrame, cap: int, path: str) -> None:
         .write.mode("overwrite").parquet(path)
 
 
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
+
+
+def committed_batches(spark: SparkSession, commits_path: str) -> list[int]:
+    """Batch ids with a commit marker under ``commits_path``."""
+    fs, hpath = _fs(spark, commits_path)
+    if not fs.exists(hpath):
+        return []
+    return sorted(int(st.getPath().getName()) for st in fs.listStatus(hpath)
+                  if st.getPath().getName().isdigit())
+
+
+def commit(spark: SparkSession, commits_path: str, batch_id: int) -> None:
+    """Record ``batch_id`` as committed with an empty marker file."""
+    fs, hpath = _fs(spark, f"{commits_path}/{int(batch_id):012d}")
+    fs.create(hpath, True).close()
+
+
 def drain(spark: SparkSession, log: DataFrame, checkpoint: str, out_path: str, cap: int = 2000,
           interval_s: float = 1.0, max_batches: int | None = None) -> DataFrame:
     """Land every row of ``log`` into ``out_path`` in batches of at most ``cap`` rows per partition.
@@ -55,8 +75,8 @@ def drain(spark: SparkSession, log: DataFrame, checkpoint: str, out_path: str, c
         stage(log, cap, staged_path)
     staged = spark.read.parquet(staged_path)
     last_slice = staged.agg(F.max(SLICE)).first()[0]
-    done = read_or_empty(spark, commits_path, COMMIT_SCHEMA).agg(F.max("batch_id")).first()[0]
-    next_batch = 0 if done is None else int(done) + 1
+    done = committed_batches(spark, commits_path)
+    next_batch = done[-1] + 1 if done else 0
     ran = 0
     while last_slice is not None and next_batch <= int(last_slice):
         if max_batches is not None and ran >= max_batches:
@@ -64,8 +84,7 @@ def drain(spark: SparkSession, log: DataFrame, checkpoint: str, out_path: str, c
         started = time.monotonic()
         rows = staged.where(F.col(SLICE) == next_batch).drop(SLICE)
         write_partitions(rows.withColumn("batch_id", F.lit(next_batch).cast("long")), out_path, ["batch_id"])
-        append(spark.createDataFrame([(next_batch,)], "batch_id long")
-               .withColumn("committed_at", F.current_timestamp()), commits_path)
+        commit(spark, commits_path, next_batch)
         next_batch += 1
         ran += 1
         wait = interval_s - (time.monotonic() - started)
