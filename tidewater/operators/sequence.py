@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 BUCKET = "_bucket"
+GROUP = "_group"
 POSITION = "_pos"
 CHUNK = "_chunk"
 WARM = "_warm"
@@ -52,15 +53,22 @@ def number_rows(df: DataFrame, keys: list[str], order: list[Column | str], bucke
     ``bucket`` must never decrease along ``order`` within a key. ``starts`` may
     be passed when bucket counts were already computed over a superset scan;
     every bucket present in ``df`` must then be complete.
+
+    Rows are grouped by a struct of the keys, which is never null and matches
+    null keys to each other; the row-number window and the join to the bucket
+    starts share that partitioning, so the rows shuffle once.
     """
+    group = F.struct(*[F.col(k) for k in keys])
     keyed = df.withColumn(BUCKET, bucket)
     if starts is None:
         starts = bucket_starts(keyed, keys)
-    inside = Window.partitionBy(*keys, BUCKET).orderBy(*order)
+    starts = starts.select(group.alias(GROUP), BUCKET, "_bucket_start")
+    keyed = keyed.withColumn(GROUP, group)
+    inside = Window.partitionBy(GROUP, BUCKET).orderBy(*order)
     ranked = keyed.withColumn("_rank", F.row_number().over(inside))
-    joined = null_safe_join(ranked, starts.select(*keys, BUCKET, "_bucket_start"), keys + [BUCKET])
+    joined = ranked.join(starts, [GROUP, BUCKET])
     return (joined.withColumn(POSITION, F.col("_bucket_start") + F.col("_rank") - 1)
-            .drop("_rank", "_bucket_start", BUCKET))
+            .drop("_rank", "_bucket_start", BUCKET, GROUP))
 
 
 def with_warmup_chunks(df: DataFrame, lookback: int, chunk_rows: int = DEFAULT_CHUNK_ROWS) -> DataFrame:
