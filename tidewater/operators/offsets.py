@@ -159,26 +159,46 @@ def unread_after(log: DataFrame, probes: DataFrame, ids: list[str]) -> DataFrame
     """For each probe (ids, topic, partition, position): the log's end position,
     the lag to it and the number of distinct offsets at or after ``position``.
 
-    Distinct offsets are counted per offset bucket; a probe adds up the whole
-    buckets after its own and scans only the bucket it falls in.
+    No probe is paired with log rows. Distinct offsets are counted per offset
+    bucket; probes are merged into the bucket counts of their partition and
+    into the offsets of their own bucket, and running sums over those two
+    orderings give the whole buckets after the probe and the offsets at or
+    after it inside its bucket.
     """
     distinct = log.select(*TP, "offset").distinct()
-    stats = _bucket_stats(distinct)
-    keyed = distinct.join(broadcast_if_small(stats), TP).withColumn(
-        "_bkt", _bucket_of(F.col("offset"), F.col("_lo"), F.col("_width")))
-    per_bucket = keyed.groupBy(*TP, "_bkt").agg(F.count(F.lit(1)).alias("_cnt"))
-
+    stats = broadcast_if_small(_bucket_stats(distinct))
+    keyed = distinct.join(stats, TP).withColumn("_bkt", _bucket_of(F.col("offset"), F.col("_lo"), F.col("_width")))
     pk = ids + TP
     located = (probes.join(stats, TP, "left")
-               .withColumn("_pb", _bucket_of(F.col("position"), F.col("_lo"), F.col("_width")))
-               .select(*pk, "position", (F.col("_hi") + 1).alias("end_offset"), "_pb"))
-    small = broadcast_if_small(located)
-    whole = (per_bucket.join(small, TP).where(F.col("_bkt") > F.col("_pb"))
-             .groupBy(*pk).agg(F.sum("_cnt").alias("_whole")))
-    inside = (keyed.select(*TP, "_bkt", "offset").join(small, TP)
-              .where((F.col("_bkt") == F.col("_pb")) & (F.col("offset") >= F.col("position")))
-              .groupBy(*pk).agg(F.count(F.lit(1)).alias("_inside")))
-    out = located.join(whole, pk, "left").join(inside, pk, "left")
+               .withColumn("_bkt", _bucket_of(F.col("position"), F.col("_lo"), F.col("_width")))
+               .select(*pk, "position", (F.col("_hi") + 1).alias("end_offset"), "_bkt"))
+    mapped = located.where(F.col("_bkt").isNotNull())
+    no_ids = [F.lit(None).cast(probes.schema[c].dataType).alias(c) for c in ids]
+
+    # Whole buckets after the probe's bucket: in (bucket, probe last) order, the
+    # counts from the probe row to the end of its partition.
+    counts = keyed.groupBy(*TP, "_bkt").agg(F.count(F.lit(1)).alias("_cnt"))
+    coarse = (counts.select(*no_ids, *TP, "_bkt", "_cnt", F.lit(0).alias("_probe"))
+              .unionByName(mapped.select(*ids, *TP, "_bkt", F.lit(0).cast("long").alias("_cnt"),
+                                         F.lit(1).alias("_probe"))))
+    after = Window.partitionBy(*TP).orderBy("_bkt", "_probe").rowsBetween(0, Window.unboundedFollowing)
+    whole = (coarse.withColumn("_whole", F.sum("_cnt").over(after))
+             .where(F.col("_probe") == 1).select(*pk, "_bkt", "_whole"))
+
+    # Offsets at or after the position inside its bucket: in (offset, probe
+    # first) order, the offsets from the probe row to the end of the bucket.
+    fine = (keyed.select(*no_ids, *TP, "_bkt", F.col("offset").alias("_v"), F.lit(0).alias("_probe"))
+            .unionByName(mapped.select(*ids, *TP, "_bkt", F.col("position").alias("_v"), F.lit(1).alias("_probe"))))
+    rest = Window.partitionBy(*TP, "_bkt").orderBy(F.col("_v"), F.col("_probe").desc()) \
+        .rowsBetween(0, Window.unboundedFollowing)
+    inside = (fine.withColumn("_inside", F.sum(1 - F.col("_probe")).over(rest))
+              .where(F.col("_probe") == 1).select(*pk, "_bkt", "_inside"))
+
+    # Repeated probes collapse to one before the counts are attached.
+    located = located.dropDuplicates(pk + ["position"])
+    whole = whole.dropDuplicates(pk + ["_bkt"])
+    inside = inside.groupBy(*pk, "_bkt").agg(F.max("_inside").alias("_inside"))
+    out = (located.join(whole, pk + ["_bkt"], "left").join(inside, pk + ["_bkt"], "left"))
     return out.select(
         *pk, "position", "end_offset",
         (F.col("end_offset") - F.col("position")).alias("lag"),
