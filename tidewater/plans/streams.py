@@ -7,6 +7,8 @@ checkpoint instead.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tidewater.operators import records as rec
@@ -50,7 +52,7 @@ def stream_checkpoint_resume(spark: SparkSession, tables_dir: str, workdir: str
 def backlog_drain(spark: SparkSession, tables_dir: str, consumer_dir: str | None = None) -> DataFrame:
     """The loan queue from the consumer's checkpoint (earliest at first) to the end of the backlog."""
     base = consumer_dir or new_run_dir(spark, "backlog")
-    run_id = new_run_dir(spark, "r").rsplit("/", 1)[-1]
+    run_id = uuid.uuid4().hex[:12]
     stream = stream_table(spark, tables_dir, "loan_messages")
     return drain_backlog(stream, QUEUE_COLUMNS, f"{base}/runs", f"{base}/checkpoint", run_id)
 
