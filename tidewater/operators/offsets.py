@@ -175,22 +175,24 @@ def unread_after(log: DataFrame, probes: DataFrame, ids: list[str]) -> DataFrame
     mapped = located.where(F.col("_bkt").isNotNull())
     no_ids = [F.lit(None).cast(probes.schema[c].dataType).alias(c) for c in ids]
 
-    # Whole buckets after the probe's bucket: in (bucket, probe last) order, the
-    # counts from the probe row to the end of its partition.
+    # Whole buckets after the probe's bucket: in descending (bucket, probe)
+    # order, the running count up to the probe row. Running frames from the
+    # start are linear; frames to the end would be recomputed per row.
     counts = keyed.groupBy(*TP, "_bkt").agg(F.count(F.lit(1)).alias("_cnt"))
     coarse = (counts.select(*no_ids, *TP, "_bkt", "_cnt", F.lit(0).alias("_probe"))
               .unionByName(mapped.select(*ids, *TP, "_bkt", F.lit(0).cast("long").alias("_cnt"),
                                          F.lit(1).alias("_probe"))))
-    after = Window.partitionBy(*TP).orderBy("_bkt", "_probe").rowsBetween(0, Window.unboundedFollowing)
+    after = (Window.partitionBy(*TP).orderBy(F.col("_bkt").desc(), F.col("_probe").desc())
+             .rowsBetween(Window.unboundedPreceding, 0))
     whole = (coarse.withColumn("_whole", F.sum("_cnt").over(after))
              .where(F.col("_probe") == 1).select(*pk, "_bkt", "_whole"))
 
-    # Offsets at or after the position inside its bucket: in (offset, probe
-    # first) order, the offsets from the probe row to the end of the bucket.
+    # Offsets at or after the position inside its bucket: in descending offset
+    # order with the probe after equal offsets, the running count up to it.
     fine = (keyed.select(*no_ids, *TP, "_bkt", F.col("offset").alias("_v"), F.lit(0).alias("_probe"))
             .unionByName(mapped.select(*ids, *TP, "_bkt", F.col("position").alias("_v"), F.lit(1).alias("_probe"))))
-    rest = Window.partitionBy(*TP, "_bkt").orderBy(F.col("_v"), F.col("_probe").desc()) \
-        .rowsBetween(0, Window.unboundedFollowing)
+    rest = (Window.partitionBy(*TP, "_bkt").orderBy(F.col("_v").desc(), F.col("_probe"))
+            .rowsBetween(Window.unboundedPreceding, 0))
     inside = (fine.withColumn("_inside", F.sum(1 - F.col("_probe")).over(rest))
               .where(F.col("_probe") == 1).select(*pk, "_bkt", "_inside"))
 

@@ -26,7 +26,7 @@ def shared_root(spark: SparkSession) -> str:
     if not root:
         local = tempfile.mkdtemp(prefix="tidewater-")
         spark.sparkContext.setCheckpointDir(local)
-        root = spark.sparkContext.getCheckpointDir() or local
+        root = local
     return root.rstrip("/")
 
 
