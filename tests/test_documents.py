@@ -210,3 +210,19 @@ def test_golden_document_fields(spark):
         b"not json", b'{"zipBody": "@@@"}',
         json.dumps({"zipBody": base64.b64encode(gzip.compress(b"\xff\xfe")).decode()}).encode()])).collect()}
     assert reasons == {0: "envelope", 1: "payload", 2: "document"}
+
+
+def test_fanout_side_tables_equal_batch_extracts(spark, sf01, scratch):
+    from tidewater.sources.streams import stream_table
+    from tidewater.streaming.fanout import stream_fanout
+
+    stream_fanout(stream_table(spark, sf01, "loan_messages"), scratch)
+    batch = {"ods_borrower": loans.extract_borrower, "ods_relational_human": loans.explode_contacts,
+             "ods_repayment_account": loans.extract_repayment_account}
+    for table, job in batch.items():
+        expected = job(spark, sf01)
+        landed = spark.read.parquet(f"{scratch}/{table}").select(*expected.columns)
+        assert_rows_match([tuple(r) for r in landed.collect()], [tuple(r) for r in expected.collect()], label=table)
+    rejects = spark.read.parquet(f"{scratch}/rejects").select("msg_id", "queue_id", "queue_offset", "reason")
+    assert_rows_match([tuple(r) for r in rejects.collect()],
+                      [tuple(r) for r in loans.envelope_rejects(spark, sf01).collect()])
