@@ -118,10 +118,14 @@ def accepted(classified: DataFrame) -> DataFrame:
 
 
 def rejects(classified: DataFrame) -> DataFrame:
-    """One row per rejected log position with its reason; landed copies count once."""
+    """One row per rejected log position with its reason; landed copies count once.
+
+    Copies carry the same payload and so the same reason, so a distinct over
+    position and reason is one row per position.
+    """
     return (classified.where(F.col("status") == "rejected")
             .select(*POSITION_COLUMNS, "reason")
-            .dropDuplicates(POSITION_COLUMNS))
+            .distinct())
 
 
 def conform(df: DataFrame, model: T.StructType, keep: list[str] | None = None) -> DataFrame:

@@ -22,9 +22,13 @@ MIRROR_CONSUMER = "acct-mirror-00-001"
 
 
 def log_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One row per log position; copies landed more than once collapse."""
-    log = read_log(spark, tables_dir)
-    return log.dropDuplicates(["topic", "partition", "offset"])
+    """One row per log position; copies landed more than once collapse.
+
+    Rows at the same (topic, partition, offset) are whole copies, so a plain
+    distinct over the six columns keeps one per position, as a hash
+    aggregation that also drops copies map-side.
+    """
+    return read_log(spark, tables_dir).distinct()
 
 
 def batch_offset_ranges(spark: SparkSession, tables_dir: str) -> DataFrame:
