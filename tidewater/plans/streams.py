@@ -28,39 +28,50 @@ MIRROR_CONSUMER = "acct-mirror-00-001"
 # Per-partition row cap and interval of the rate-limited drain.
 DRAIN_CAP = 2000
 DRAIN_INTERVAL_S = 1.0
+# Files per micro-batch when a backlog of landed files is read, so a large
+# backlog runs as bounded batches rather than one.
+FILES_PER_BATCH = 1000
+
+
+def _log_stream(spark: SparkSession, tables_dir: str, topics: list[str] | None = None) -> DataFrame:
+    return stream_log(spark, tables_dir, topics, max_files_per_trigger=FILES_PER_BATCH)
+
+
+def _queue_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return stream_table(spark, tables_dir, "loan_messages", max_files_per_trigger=FILES_PER_BATCH)
 
 
 def topic_stream_scan(spark: SparkSession, tables_dir: str, topic: str = "acct_kv") -> DataFrame:
     """Unbounded read of one topic, landed to a table."""
     run = new_run_dir(spark, "topic-scan")
-    return land_topics(stream_log(spark, tables_dir), [topic], f"{run}/landed", f"{run}/checkpoint")
+    return land_topics(_log_stream(spark, tables_dir), [topic], f"{run}/landed", f"{run}/checkpoint")
 
 
 def multi_topic_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The tracked topics as one stream with key and value as text."""
     run = new_run_dir(spark, "multi-topic")
-    return land_topics(stream_log(spark, tables_dir), TRACKED_TOPICS, f"{run}/landed", f"{run}/checkpoint",
+    return land_topics(_log_stream(spark, tables_dir), TRACKED_TOPICS, f"{run}/landed", f"{run}/checkpoint",
                        text=True)
 
 
 def stream_checkpoint_resume(spark: SparkSession, tables_dir: str, workdir: str | None = None) -> DataFrame:
     """Land the tracked topics with a checkpoint; rerunning with ``workdir`` resumes."""
     run = workdir or new_run_dir(spark, "land")
-    return land_topics(stream_log(spark, tables_dir), TRACKED_TOPICS, f"{run}/landed", f"{run}/checkpoint")
+    return land_topics(_log_stream(spark, tables_dir), TRACKED_TOPICS, f"{run}/landed", f"{run}/checkpoint")
 
 
 def backlog_drain(spark: SparkSession, tables_dir: str, consumer_dir: str | None = None) -> DataFrame:
     """The loan queue from the consumer's checkpoint (earliest at first) to the end of the backlog."""
     base = consumer_dir or new_run_dir(spark, "backlog")
     run_id = uuid.uuid4().hex[:12]
-    stream = stream_table(spark, tables_dir, "loan_messages")
+    stream = _queue_stream(spark, tables_dir)
     return drain_backlog(stream, QUEUE_COLUMNS, f"{base}/runs", f"{base}/checkpoint", run_id)
 
 
 def stream_json_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     """kv_target kept current from the acct_kv topic."""
     run = new_run_dir(spark, "kv-upsert")
-    current, _ = stream_upsert(stream_log(spark, tables_dir, ["acct_kv"]), read_table(spark, tables_dir, "kv_target"),
+    current, _ = stream_upsert(_log_stream(spark, tables_dir, ["acct_kv"]), read_table(spark, tables_dir, "kv_target"),
                                rec.KV_MODEL, rec.KV_KEYS, run)
     return current
 
@@ -68,7 +79,7 @@ def stream_json_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
 def stream_typed_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     """typed_target kept current from the acct_typed topic."""
     run = new_run_dir(spark, "typed-upsert")
-    current, _ = stream_upsert(stream_log(spark, tables_dir, ["acct_typed"]),
+    current, _ = stream_upsert(_log_stream(spark, tables_dir, ["acct_typed"]),
                                read_table(spark, tables_dir, "typed_target"), rec.TYPED_MODEL, rec.TYPED_KEYS, run)
     return current
 
@@ -76,7 +87,7 @@ def stream_typed_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
 def stream_document_fanout(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Loan messages to the archive and the three flat tables; returns the archive."""
     run = new_run_dir(spark, "fanout")
-    return stream_fanout(stream_table(spark, tables_dir, "loan_messages"), run)
+    return stream_fanout(_queue_stream(spark, tables_dir), run)
 
 
 def stream_offset_tracking(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -84,7 +95,7 @@ def stream_offset_tracking(spark: SparkSession, tables_dir: str) -> DataFrame:
     run = new_run_dir(spark, "tracked")
     ledger = read_table(spark, tables_dir, "offset_ledger")
     land = land_batches(f"{run}/landed")
-    rows = track_with_ledger(stream_log(spark, tables_dir, TRACKED_TOPICS), ledger, run,
+    rows = track_with_ledger(_log_stream(spark, tables_dir, TRACKED_TOPICS), ledger, run,
                              process=lambda df, bid: land(df.select(*LOG_COLUMNS), bid))
     return rows.select("topic", "partition", "from_offset", "until_offset", "records")
 
@@ -95,7 +106,7 @@ def stream_text_offset_tracking(spark: SparkSession, tables_dir: str,
     run = new_run_dir(spark, "text-tracked")
     saved = read_table(spark, tables_dir, "consumer_positions")
     land = land_batches(f"{run}/landed")
-    return track_with_text(stream_log(spark, tables_dir, TRACKED_TOPICS), saved, consumer, run,
+    return track_with_text(_log_stream(spark, tables_dir, TRACKED_TOPICS), saved, consumer, run,
                            process=lambda df, bid: land(df.select(*LOG_COLUMNS), bid))
 
 

@@ -31,9 +31,10 @@ def stream_table(spark: SparkSession, folder: str, name: str, glob: str | None =
 
 
 def stream_log(spark: SparkSession, folder: str, topics: list[str] | None = None,
-               name: str = "message_log", glob: str | None = None) -> DataFrame:
+               name: str = "message_log", glob: str | None = None,
+               max_files_per_trigger: int | None = None) -> DataFrame:
     """Unbounded read of the landed log, cut to ``topics`` when given."""
-    log = stream_table(spark, folder, name, glob).select(*LOG_COLUMNS)
+    log = stream_table(spark, folder, name, glob, max_files_per_trigger).select(*LOG_COLUMNS)
     if topics is not None:
         log = log.where(F.col("topic").isin(list(topics)))
     return log
