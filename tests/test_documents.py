@@ -226,3 +226,14 @@ def test_fanout_side_tables_equal_batch_extracts(spark, sf01, scratch):
     rejects = spark.read.parquet(f"{scratch}/rejects").select("msg_id", "queue_id", "queue_offset", "reason")
     assert_rows_match([tuple(r) for r in rejects.collect()],
                       [tuple(r) for r in loans.envelope_rejects(spark, sf01).collect()])
+
+
+def test_zlib_codec(spark):
+    import zlib
+
+    packed = base64.b64encode(zlib.compress(json.dumps(_doc()).encode())).decode()
+    messages = _messages(spark, [json.dumps({"zipBody": packed}).encode()])
+    assert docs.decoded(messages, keep=["msg_id"]).count() == 0
+    assert docs.decode(messages, keep=["msg_id"], codec="zlib").where("reason IS NULL").count() == 1
+    with pytest.raises(ValueError):
+        docs.decode(messages, codec="brotli")

@@ -3,6 +3,8 @@
 import datetime as dt
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from compare import assert_rows_match
 from tidewater.operators import offsets as off
@@ -88,3 +90,23 @@ def test_unread_after(spark, log):
            for r in off.unread_after(log, probes, ["consumer"]).collect()}
     assert got == {("topicA", 0): (5, 2, 2), ("topicA", 1): (3, -6, 0), ("topicB", 0): (2, 7, 2),
                    ("topicC", 0): (None, None, 0)}
+
+
+def test_adjacent_ranges_cover_the_log_once(spark, log):
+    cuts = [0, 2, 3, 5]
+    rows = [(i, "topicA", 0, a, b) for i, (a, b) in enumerate(zip(cuts, cuts[1:]))]
+    ranges = spark.createDataFrame(rows, "batch_id bigint, topic string, partition int, from_offset bigint, "
+                                         "until_offset bigint")
+    got = sorted(r.offset for r in off.read_ranges(log, ranges).collect())
+    assert got == [0, 1, 2, 3, 4]
+
+
+@settings(max_examples=8, deadline=None)
+@given(st.dictionaries(st.integers(0, 2**31 - 1), st.integers(0, 2**63 - 1), min_size=1, max_size=6))
+def test_position_text_round_trip(spark, saved):
+    positions = spark.createDataFrame([("t", p, o) for p, o in saved.items()],
+                                      "topic string, partition int, position bigint")
+    text = off.export_positions(positions).selectExpr("'c' AS consumer", "topic", "offsets")
+    back, rejects = off.import_positions(text)
+    assert rejects.count() == 0
+    assert {(r.partition, r.offset) for r in back.collect()} == set(saved.items())

@@ -152,3 +152,23 @@ def test_ledger_consumer_continues_after_restart(spark, sf01, scratch):
     for key, r in second.items():
         if key in first:
             assert r.from_offset == first[key].until_offset
+
+
+def test_continuous_upsert_serves_the_current_table(spark, sf01, scratch):
+    from tidewater.streaming.upserts import current_table, start_stream_upsert
+
+    src = os.path.join(scratch, "src")
+    os.makedirs(src)
+    for path in _split(sf01, scratch, parts=2):
+        _publish(path, src)
+    target = spark.read.parquet(f"{sf01}/kv_target.parquet")
+    stream = stream_log(spark, src, ["acct_kv"], glob=GLOB, max_files_per_trigger=1)
+    query = start_stream_upsert(stream, rec.KV_MODEL, rec.KV_KEYS, f"{scratch}/work", processing_time="0 seconds")
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    log = [r for r in brute.rows(sf01, "message_log") if r["topic"] == "acct_kv"]
+    expected = brute.upsert(brute.rows(sf01, "kv_target"), log, brute.KV, ["value"])
+    current = current_table(target, rec.KV_MODEL, rec.KV_KEYS, f"{scratch}/work", stream.schema)
+    assert_rows_match([tuple(r) for r in current.collect()], expected)

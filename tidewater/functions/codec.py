@@ -31,7 +31,21 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 DECODED_TYPE = T.StructType([T.StructField("document", T.StringType()), T.StructField("reason", T.StringType())])
 
 
-def decode_body(body: bytes | None) -> tuple[str | None, str | None]:
+# Compressions a zipBody may carry: gzip (the default), a bare zlib stream, or none.
+CODECS = ("gzip", "zlib", "none")
+
+
+def _inflate(compressed: bytes, codec: str) -> bytes:
+    if codec == "none":
+        return compressed
+    inflater = zlib.decompressobj(wbits=16 + zlib.MAX_WBITS if codec == "gzip" else zlib.MAX_WBITS)
+    raw = inflater.decompress(compressed)
+    if not inflater.eof or inflater.unused_data:
+        raise ValueError("not one complete compressed stream")
+    return raw
+
+
+def decode_body(body: bytes | None, codec: str = "gzip") -> tuple[str | None, str | None]:
     """Return ``(document_text, None)`` or ``(None, failed_stage)`` for one body."""
     if body is None:
         return None, REASON_ENVELOPE
@@ -45,11 +59,7 @@ def decode_body(body: bytes | None) -> tuple[str | None, str | None]:
     if not isinstance(packed, str):
         return None, REASON_ENVELOPE
     try:
-        compressed = base64.b64decode(packed, validate=True)
-        inflater = zlib.decompressobj(wbits=16 + zlib.MAX_WBITS)
-        raw = inflater.decompress(compressed)
-        if not inflater.eof or inflater.unused_data:
-            return None, REASON_PAYLOAD
+        raw = _inflate(base64.b64decode(packed, validate=True), codec)
     except (binascii.Error, ValueError, zlib.error):
         return None, REASON_PAYLOAD
     try:
@@ -62,17 +72,21 @@ def decode_body(body: bytes | None) -> tuple[str | None, str | None]:
     return text, None
 
 
-@F.pandas_udf(DECODED_TYPE)
-def _decode_bodies(bodies: pd.Series) -> pd.DataFrame:
-    docs, reasons = [], []
-    for body in bodies:
-        doc, reason = decode_body(body)
-        docs.append(doc)
-        reasons.append(reason)
-    return pd.DataFrame({"document": docs, "reason": reasons})
+def _decoder(codec: str):
+    @F.pandas_udf(DECODED_TYPE)
+    def decode_bodies(bodies: pd.Series) -> pd.DataFrame:
+        docs, reasons = [], []
+        for body in bodies:
+            doc, reason = decode_body(body, codec)
+            docs.append(doc)
+            reasons.append(reason)
+        return pd.DataFrame({"document": docs, "reason": reasons})
+    return decode_bodies
 
 
-def decode_envelope(body: str | Column) -> Column:
+def decode_envelope(body: str | Column, codec: str = "gzip") -> Column:
     """Struct ``<document, reason>``: document text when it decodes, else the failed stage."""
+    if codec not in CODECS:
+        raise ValueError(f"codec must be one of {CODECS}, got {codec!r}")
     c = F.col(body) if isinstance(body, str) else body
-    return _decode_bodies(c)
+    return _decoder(codec)(c)

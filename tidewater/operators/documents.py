@@ -71,10 +71,11 @@ DOCUMENT_SCHEMA = ", ".join(f"`{n}` {t}" for n, t in DOCUMENT_FIELDS)
 MESSAGE_COLUMNS = ["msg_id", "topic", "queue_id", "queue_offset", "store_timestamp"]
 
 
-def decode(messages: DataFrame, body: str = "body", keep: list[str] | None = None) -> DataFrame:
+def decode(messages: DataFrame, body: str = "body", keep: list[str] | None = None,
+           codec: str = "gzip") -> DataFrame:
     """Messages with ``document`` (decompressed text) and ``reason`` (failed stage or null)."""
     keep = keep if keep is not None else [c for c in messages.columns if c != body]
-    return (messages.select(*keep, decode_envelope(body).alias("_dec"))
+    return (messages.select(*keep, decode_envelope(body, codec).alias("_dec"))
             .select(*keep, F.col("_dec.document").alias("document"), F.col("_dec.reason").alias("reason")))
 
 

@@ -20,10 +20,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming import StreamingQuery
 
 from tidewater.operators import documents as docs_ops
 from tidewater.sinks.batches import read_or_empty, write_partitions
-from tidewater.streaming.runner import run_to_end
+from tidewater.streaming.runner import run_to_end, start
 
 KEEP = ["msg_id", "topic", "queue_id", "queue_offset", "store_timestamp"]
 ARCHIVE_COLUMNS = ["msg_id", "queue_id", "queue_offset", "store_timestamp", "interfaceName", "document"]
@@ -74,3 +75,9 @@ def stream_fanout(queue_stream: DataFrame, workdir: str, timeout_s: float | None
     run_to_end(queue_stream, fanout_batch(workdir), f"{workdir}/checkpoint", timeout_s)
     archive = read_or_empty(spark, f"{workdir}/archive", archive_schema(queue_stream.schema))
     return archive.select(*ARCHIVE_COLUMNS)
+
+
+def start_fanout(queue_stream: DataFrame, workdir: str, processing_time: str = "1 second") -> StreamingQuery:
+    """Run the fan-out continuously, one micro-batch per trigger; the caller stops the query."""
+    return start(queue_stream, fanout_batch(workdir), f"{workdir}/checkpoint", available_now=False,
+                 processing_time=processing_time)

@@ -16,10 +16,11 @@ from typing import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming import StreamingQuery
 
 from tidewater.functions.text import payload_text
 from tidewater.sinks.batches import read_or_empty
-from tidewater.streaming.runner import land_batches, run_to_end
+from tidewater.streaming.runner import land_batches, run_to_end, start
 
 
 def as_text(df: DataFrame) -> DataFrame:
@@ -61,3 +62,11 @@ def drain_backlog(queue_stream: DataFrame, columns: list[str], out_root: str, ch
     """
     out_path = f"{out_root}/run={run_id}"
     return land_stream(queue_stream.select(*columns), out_path, checkpoint, None, timeout_s)
+
+
+def start_landing(stream: DataFrame, out_path: str, checkpoint: str,
+                  transform: Callable[[DataFrame], DataFrame] | None = None,
+                  processing_time: str = "1 second") -> StreamingQuery:
+    """Land ``stream`` continuously, one micro-batch per trigger; the caller stops the query."""
+    return start(stream, land_batches(out_path, transform), checkpoint, available_now=False,
+                 processing_time=processing_time)

@@ -18,12 +18,13 @@ import uuid
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql import types as T
 
 from tidewater.operators import records as rec
 from tidewater.operators.upsert import DEFAULT_ORDER, latest_per_key, upsert
 from tidewater.sinks.batches import read_or_empty, write_partitions
-from tidewater.streaming.runner import run_to_end
+from tidewater.streaming.runner import run_to_end, start
 
 REJECT_SCHEMA = T.StructType([
     T.StructField("topic", T.StringType()), T.StructField("partition", T.IntegerType()),
@@ -66,11 +67,28 @@ def stream_upsert(log_stream: DataFrame, target: DataFrame, model: T.StructType,
     changes_path, rejects_path = f"{workdir}/changes", f"{workdir}/rejects"
     run_to_end(log_stream, upsert_batch(model, keys, changes_path, rejects_path),
                f"{workdir}/checkpoint", timeout_s)
-    changes = read_or_empty(spark, changes_path, change_schema(model, keys, log_stream.schema))
-    current = upsert(target, changes.drop("batch_id"), keys, DEFAULT_ORDER)
+    current = current_table(target, model, keys, workdir, log_stream.schema)
     # Each run compacts into a version of its own; earlier versions stay readable.
     current_path = f"{workdir}/current/run={uuid.uuid4().hex[:12]}"
     current.write.parquet(current_path)
     rejects = (read_or_empty(spark, rejects_path, REJECT_SCHEMA)
                .dropDuplicates(["topic", "partition", "offset"]).drop("batch_id"))
     return spark.read.parquet(current_path), rejects
+
+
+def current_table(target: DataFrame, model: T.StructType, keys: list[str], workdir: str,
+                  log_schema: T.StructType) -> DataFrame:
+    """The keyed table as of the last committed batch: ``target`` with every landed change applied."""
+    spark = target.sparkSession
+    changes = read_or_empty(spark, f"{workdir}/changes", change_schema(model, keys, log_schema))
+    return upsert(target, changes.drop("batch_id"), keys, DEFAULT_ORDER)
+
+
+def start_stream_upsert(log_stream: DataFrame, model: T.StructType, keys: list[str], workdir: str,
+                        processing_time: str = "1 second") -> StreamingQuery:
+    """Run the keyed-table stream continuously, one micro-batch per trigger.
+
+    Readers see the table through ``current_table``; the caller stops the query.
+    """
+    return start(log_stream, upsert_batch(model, keys, f"{workdir}/changes", f"{workdir}/rejects"),
+                 f"{workdir}/checkpoint", available_now=False, processing_time=processing_time)
