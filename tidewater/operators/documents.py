@@ -73,9 +73,14 @@ MESSAGE_COLUMNS = ["msg_id", "topic", "queue_id", "queue_offset", "store_timesta
 
 def decode(messages: DataFrame, body: str = "body", keep: list[str] | None = None,
            codec: str = "gzip") -> DataFrame:
-    """Messages with ``document`` (decompressed text) and ``reason`` (failed stage or null)."""
+    """Messages with ``document`` (decompressed text) and ``reason`` (failed stage or null).
+
+    The decode runs once per message: it sits behind a one-row generator, so
+    filters on its result stay above it instead of calling it again.
+    """
     keep = keep if keep is not None else [c for c in messages.columns if c != body]
-    return (messages.select(*keep, decode_envelope(body, codec).alias("_dec"))
+    row = F.struct(*[F.col(c) for c in keep], decode_envelope(body, codec).alias("_dec"))
+    return (messages.select(F.inline(F.array(row)))
             .select(*keep, F.col("_dec.document").alias("document"), F.col("_dec.reason").alias("reason")))
 
 
