@@ -112,6 +112,7 @@ def _paths(v, path, out):
         for k, c in v.items():
             _paths(c, f"{path}.{k}" if path else k, out)
     elif isinstance(v, list):
+        out.setdefault(path, set()).add("object")
         if not v:
             out.setdefault(path + "[]", set()).add("none")
         for c in v:
@@ -122,6 +123,17 @@ def _paths(v, path, out):
         out.setdefault(path, set()).add(kind)
 
 
+def test_schema_inference_on_made_up_documents(spark):
+    rows = [(json.dumps(d),) for d in [
+        {"a": [], "b": None, "c": {"d": 1}, "e": [1, 2], "n": 1},
+        {"a": None, "b": None, "c": None, "e": None, "n": 2.5, "f": [{"g": True}]},
+        {"a": None, "c": {"d": "x"}, "f": None, "h": [None]},
+    ]]
+    got = dict(docs.infer_paths(spark.createDataFrame(rows, "document string")).collect())
+    assert got == {"a[]": "string", "b": "string", "c.d": "string", "e[]": "bigint", "n": "double",
+                   "f[].g": "boolean", "h[]": "string"}
+
+
 def test_schema_inference(spark, sf01, decoded01):
     seen = {}
     for _, d, _, reason in decoded01:

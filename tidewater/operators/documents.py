@@ -190,6 +190,7 @@ def _walk(value, path: str, out: set) -> None:
         for name, child in value.items():
             _walk(child, f"{path}.{name}" if path else name, out)
     elif isinstance(value, list):
+        out.add((path, "array"))
         if not value:
             out.add((path + "[]", "none"))
         for child in value:
@@ -226,13 +227,15 @@ def infer_paths(docs: DataFrame, text: str = "document") -> DataFrame:
     Each Arrow batch emits its distinct (path, kind) pairs; the pairs are then
     merged per path by Spark. Types: ``boolean``; ``bigint`` when every number
     is an integer; ``double`` when any has a fraction or exponent; ``string``
-    for text, for mixed kinds, or when only null was seen. Arrays add ``[]``;
-    an array whose elements were never seen is a ``string`` leaf.
+    for text, for mixed kinds, or when only null was seen. Objects and arrays
+    are not leaves (a field that is null in some documents and an object or
+    array in others is not one either); array elements add ``[]``, and an
+    array whose elements were never seen is a ``string`` leaf ending in ``[]``.
     """
     pairs = docs.select(F.col(text).alias("document")).mapInPandas(_path_kinds, PATH_KIND_SCHEMA)
     kinds = pairs.groupBy("path").agg(F.collect_set("kind").alias("kinds"))
-    seen = F.filter("kinds", lambda k: ~k.isin("null", "none", "object"))
-    has_object = F.array_contains("kinds", "object")
+    seen = F.filter("kinds", lambda k: ~k.isin("null", "none", "object", "array"))
+    has_object = F.array_contains("kinds", "object") | F.array_contains("kinds", "array")
     typ = (F.when((F.size(seen) == 0) | has_object, F.lit("string"))
            .when(F.array_sort(seen) == F.array(F.lit("boolean")), F.lit("boolean"))
            .when(F.array_sort(seen) == F.array(F.lit("bigint")), F.lit("bigint"))
