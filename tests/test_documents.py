@@ -249,3 +249,25 @@ def test_zlib_codec(spark):
     assert docs.decode(messages, keep=["msg_id"], codec="zlib").where("reason IS NULL").count() == 1
     with pytest.raises(ValueError):
         docs.decode(messages, codec="brotli")
+
+
+def test_document_jobs_on_odd_tables(spark, odd):
+    decoded = [(r, *brute.decode(r["body"])) for r in brute.rows(odd, "loan_messages")]
+    unwrap = loans.envelope_unwrap(spark, odd).select("msg_id", "queue_offset", "contacts").collect()
+    expected = []
+    for r, d, _, reason in decoded:
+        if reason is None:
+            contacts = brute.field(d, "request", "relational_humans")
+            expected.append((r["msg_id"], r["queue_offset"], len(contacts) if isinstance(contacts, list) else None))
+    assert_rows_match([tuple(x) for x in unwrap], expected)
+    matching = [(r, d) for r, d, _, reason in decoded if reason is None and d.get("interfaceName") == docs.LOAN_APPLY]
+    contacts = [(brute.as_text(brute.field(d, "request", "borrower", "id_no")),
+                 *[_cast(n, brute.field(c, n)) for n in CONTACT])
+                for _, d in matching for c in (brute.field(d, "request", "relational_humans") or [])]
+    assert_rows_match([tuple(x) for x in loans.explode_contacts(spark, odd).collect()], contacts)
+    seen = {}
+    for _, d, _, reason in decoded:
+        if reason is None:
+            _paths(d, "", seen)
+    inferred = dict(loans.json_schema_infer(spark, odd).collect())
+    assert set(inferred) == {p for p, k in seen.items() if not ("object" in k and not (k - {"null", "none", "object"}))}
