@@ -3,9 +3,9 @@
 Spark's file source can cap files per trigger, and the Kafka source caps
 offsets per trigger in total, but neither caps rows per partition. The drain
 therefore numbers each partition's rows in offset order once (with the
-skew-safe positions of ``operators.sequence``), stages them with their slice
-number ``position // cap`` under the checkpoint folder, sorted by slice, and
-then lands slice after slice. Each batch reads one slice, which the Parquet
+skew-safe positions of ``operators.sequence``, copies collapsed), stages them
+with their slice number ``position // cap`` under the checkpoint folder,
+sorted by slice, and then lands slice after slice. Each batch reads one slice, which the Parquet
 row-group statistics of the sorted stage locate without a full scan.
 
 Progress is a commit log next to the stage, one marker file per batch
@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tidewater.operators.sequence import POSITION, number_rows
+from tidewater.operators.sequence import CHUNK, COPIES, chunk_pieces, collapse_copies, number_rows
 from tidewater.sinks.batches import path_exists, read_or_empty, write_partitions
 
 SLICE = "_slice"
@@ -31,11 +31,18 @@ OFFSET_BUCKET = 1 << 16
 
 
 def stage(log: DataFrame, cap: int, path: str) -> None:
-    """Write the log with its slice number, sorted by slice, to ``path``."""
+    """Write the log's distinct rows with their slice number and copies in that slice,
+    sorted by slice, to ``path``.
+
+    Landed copies collapse to one row first; a row whose copies straddle two
+    slices is split between them, so each batch lands exactly its share.
+    """
     keys = ["topic", "partition"]
+    distinct = collapse_copies(log, log.columns)
     bucket = F.floor(F.col("offset") / F.lit(OFFSET_BUCKET)).cast("long")
-    numbered = number_rows(log, keys, [F.col("offset")], bucket)
-    sliced = numbered.withColumn(SLICE, F.floor(F.col(POSITION) / F.lit(int(cap))).cast("long")).drop(POSITION)
+    numbered = number_rows(distinct, keys, [F.col("offset")], bucket, weight=COPIES)
+    pieces = chunk_pieces(numbered, lookback=0, chunk_rows=int(cap))
+    sliced = pieces.select(*log.columns, F.col(CHUNK).alias(SLICE), (F.col("_hi") - F.col("_lo")).alias(COPIES))
     sliced.repartitionByRange(SLICE).sortWithinPartitions(SLICE, "topic", "partition", "offset") \
         .write.mode("overwrite").parquet(path)
 
@@ -82,7 +89,9 @@ def drain(spark: SparkSession, log: DataFrame, checkpoint: str, out_path: str, c
         if max_batches is not None and ran >= max_batches:
             break
         started = time.monotonic()
-        rows = staged.where(F.col(SLICE) == next_batch).drop(SLICE)
+        rows = (staged.where(F.col(SLICE) == next_batch)
+                .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col(COPIES))))
+                .drop(SLICE, COPIES, "_copy"))
         write_partitions(rows.withColumn("batch_id", F.lit(next_batch).cast("long")), out_path, ["batch_id"])
         commit(spark, commits_path, next_batch)
         next_batch += 1
