@@ -172,3 +172,39 @@ def test_continuous_upsert_serves_the_current_table(spark, sf01, scratch):
     expected = brute.upsert(brute.rows(sf01, "kv_target"), log, brute.KV, ["value"])
     current = current_table(target, rec.KV_MODEL, rec.KV_KEYS, f"{scratch}/work", stream.schema)
     assert_rows_match([tuple(r) for r in current.collect()], expected)
+
+
+def test_continuous_landing_and_fanout(spark, sf001, scratch):
+    from tidewater.streaming.fanout import start_fanout
+    from tidewater.streaming.landing import start_landing
+
+    log = stream_log(spark, sf001, ["acct_kv"])
+    query = start_landing(log, f"{scratch}/landed", f"{scratch}/landing-checkpoint", processing_time="0 seconds")
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    landed = spark.read.parquet(f"{scratch}/landed").drop("batch_id")
+    assert_rows_match([tuple(r) for r in landed.collect()], _log_rows(sf001, {"acct_kv"}))
+    query = start_fanout(stream_table(spark, sf001, "loan_messages"), f"{scratch}/fanout",
+                         processing_time="0 seconds")
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    decodable = sum(1 for r in brute.rows(sf001, "loan_messages") if brute.decode(r["body"])[2] is None)
+    assert spark.read.parquet(f"{scratch}/fanout/archive").count() == decodable
+
+
+def test_catalog_append_creates_and_replaces_batches(spark, sf001, scratch):
+    import uuid
+
+    from tidewater.plans import loans
+    from tidewater.sources.tables import read_catalog_table
+
+    table = f"borrowers_{uuid.uuid4().hex[:8]}"
+    loans.append_borrowers_days(spark, sf001, table, location=f"{scratch}/{table}")
+    first = read_catalog_table(spark, table).count()
+    loans.append_borrowers_days(spark, sf001, table, [0], location=f"{scratch}/{table}")
+    again = read_catalog_table(spark, table, ["batch_id", "borrower_id_no"])
+    assert again.count() == first and again.columns == ["batch_id", "borrower_id_no"]
