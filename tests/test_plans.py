@@ -21,8 +21,7 @@ def test_documents_decode_once_in_python(spark, sf01):
 def test_resume_broadcasts_positions_and_pushes_topics(spark, sf01):
     plan = _plan(offsets.resume_from_offsets(spark, sf01))
     assert "BroadcastHashJoin" in plan
-    assert "PushedFilters: [IsNotNull(topic), In(topic, [acct_kv,acct_typed])" in plan or \
-           "In(topic, [acct_kv,acct_typed])" in plan
+    assert "In(topic, [acct_kv,acct_typed])" in plan
 
 
 def test_parse_is_not_repeated_by_filters(spark, sf01):
