@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.llm import contamination, licenses, urls
+from tidewater.llm import contamination, jaccard, licenses, urls
 from tidewater.sources.tables import read_table
 
 URL_RULES = [
@@ -47,3 +47,8 @@ def license_labels(spark: SparkSession, tables: str) -> DataFrame:
     docs = read_table(spark, tables, "documents").select("doc_id", "text")
     report = licenses.license_report(docs, licenses.license_templates(spark))
     return report.withColumns({c: F.array_join(c, ",") for c in ("base_labels", "labels")})
+
+
+def similar_documents(spark: SparkSession, tables: str) -> DataFrame:
+    """Groups of documents whose three-word shingles agree to nine tenths."""
+    return jaccard.similar_texts(read_table(spark, tables, "documents"), size=3, percent=90)
