@@ -8,10 +8,12 @@ as a SHA-256 digest, so that runs are easy to compare.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.llm import contamination, jaccard, licenses, urls
+from tidewater.llm import bpe, contamination, jaccard, licenses, passages, urls
 from tidewater.sources.tables import read_table
 
 URL_RULES = [
@@ -52,3 +54,19 @@ def license_labels(spark: SparkSession, tables: str) -> DataFrame:
 def similar_documents(spark: SparkSession, tables: str) -> DataFrame:
     """Groups of documents whose three-word shingles agree to nine tenths."""
     return jaccard.similar_texts(read_table(spark, tables, "documents"), size=3, percent=90)
+
+
+def unrepeated_documents(spark: SparkSession, tables: str) -> DataFrame:
+    """What is left of each document without passages of 50 words that an earlier one holds."""
+    left = passages.without_repeats(read_table(spark, tables, "documents"))
+    return left.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def encoded_documents(spark: SparkSession, tables: str) -> DataFrame:
+    """Token count and digests of each document after byte-pair encoding and decoding."""
+    encode, decode = bpe.codec_functions(spark, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    coded = read_table(spark, tables, "documents").select("doc_id", encode("text").alias("ids"))
+    return (coded.select("doc_id", "ids", decode("ids").alias("decoded"))
+            .select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
+                    F.sha2(F.array_join("ids", ","), 256).alias("ids_sha256"),
+                    F.sha2("decoded", 256).alias("decoded_sha256")))
