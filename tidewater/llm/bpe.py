@@ -17,6 +17,7 @@ import ahocorasick
 import numpy as np
 import pyarrow as pa
 import regex
+from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from pyspark.sql.functions import arrow_udf
 
@@ -134,26 +135,12 @@ class Codec:
         return b"".join(whole).decode("utf-8", "replace")
 
 
-_CODECS: dict[int, Codec] = {}
-
-
-def _codec(definition) -> Codec:
-    """The codec of a broadcast vocabulary, built once per Python process."""
-    if definition.id not in _CODECS:
-        _CODECS[definition.id] = Codec(definition.value)
-    return _CODECS[definition.id]
-
-
-class _Shipped:
-    """A broadcast value with a name that processes can remember it by."""
-
-    def __init__(self, spark: SparkSession, value: str):
-        self.held = spark.sparkContext.broadcast(value)
-        self.id = hash(value)
-
-    @property
-    def value(self) -> str:
-        return self.held.value
+def _codec(shipped: Broadcast) -> Codec:
+    """The codec of a broadcast vocabulary, built once per Python process and kept with it."""
+    held = shipped.value
+    if "codec" not in held:
+        held["codec"] = Codec(held["definition"])
+    return held["codec"]
 
 
 def codec_functions(spark: SparkSession, vocabulary: str) -> tuple[Callable, Callable]:
@@ -165,7 +152,7 @@ def codec_functions(spark: SparkSession, vocabulary: str) -> tuple[Callable, Cal
     Bytes that are not UTF-8 after decoding become U+FFFD.
     """
     with open(vocabulary, encoding="utf-8") as file:
-        definition = _Shipped(spark, file.read())
+        definition = spark.sparkContext.broadcast({"definition": file.read()})
 
     @arrow_udf("array<int>")
     def encode(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:

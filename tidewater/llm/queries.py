@@ -13,7 +13,18 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.llm import bpe, contamination, jaccard, licenses, passages, urls
+from tidewater.llm import (
+    bpe,
+    chat,
+    contamination,
+    jaccard,
+    language,
+    licenses,
+    passages,
+    toxicity,
+    urls,
+    vectors,
+)
 from tidewater.sources.tables import read_table
 
 URL_RULES = [
@@ -70,3 +81,33 @@ def encoded_documents(spark: SparkSession, tables: str) -> DataFrame:
             .select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
                     F.sha2(F.array_join("ids", ","), 256).alias("ids_sha256"),
                     F.sha2("decoded", 256).alias("decoded_sha256")))
+
+
+def document_languages(spark: SparkSession, tables: str) -> DataFrame:
+    """Language of each document, learned from three quarters of the labelled ones."""
+    docs = read_table(spark, tables, "documents").select("doc_id", "text", "lang")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
+    judged = language.language_of(docs, language.learn_languages(docs.where(~held_out)))
+    return (docs.select("doc_id", held_out.alias("held_out"), judged("text").alias("found"))
+            .select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score", "found.accepted"))
+
+
+def document_toxicity(spark: SparkSession, tables: str) -> DataFrame:
+    """Toxicity of each document, learned from four fifths of the labelled ones."""
+    docs = read_table(spark, tables, "documents").select("doc_id", "text")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    labels = read_table(spark, tables, "labels").select("doc_id", "toxic")
+    score = toxicity.toxicity_of(docs, toxicity.learn_toxicity(docs.where(~held_out).join(labels, "doc_id")))
+    return (docs.select("doc_id", held_out.alias("held_out"), score("text").alias("score"))
+            .withColumn("predicted", (F.col("score") >= 0.5).cast("int")))
+
+
+def linked_embeddings(spark: SparkSession, tables: str) -> DataFrame:
+    """Embeddings of one label with a cosine of 0.98 or more, their groups, and the one of each group to keep."""
+    linked = vectors.linked_vectors(read_table(spark, tables, "embeddings"))
+    return linked.withColumn("kept", F.col("vec_id") == F.col("component_id"))
+
+
+def formatted_chats(spark: SparkSession, tables: str) -> DataFrame:
+    """Every conversation turn with a legal role, rendered for training."""
+    return chat.format_chats(read_table(spark, tables, "conversations"))
