@@ -25,6 +25,7 @@ from tidewater.operators.sizing import broadcast_if_small
 
 SKETCH_BITS = 18
 LONGEST = 4  # most shared prefix shingles that are asked for
+HUB_TURNS = 4  # turns of cheap comparisons before all that is still apart is compared
 
 
 def shingle_sets(texts: pa.Array, size: int) -> Iterator[np.ndarray]:
@@ -91,8 +92,8 @@ def _prefixes(size: int, share: float, counts: np.ndarray):
                     must = math.ceil(share * len(own) - 1e-9)
                     seen = counts[_slots(own)]
                     least = len(own) - must + 1
-                    order = np.argpartition(seen, min(len(own), least + LONGEST) - 1)[:least + LONGEST]
-                    order = order[np.lexsort((own[order], seen[order]))]
+                    # One order for all documents: rarest first, then by hash.
+                    order = np.argsort((seen.astype(np.uint64) << np.uint64(32)) + (own >> np.uint64(32)), kind="stable")
                     # Each doubling of the prefix's expected partners asks for one more shared shingle.
                     cost = seen[order[:least]].sum() / (usual * least)
                     ask = int(min(must, LONGEST, 1 + max(0, math.ceil(math.log2(max(cost, 1e-9)) + 1))))
@@ -121,9 +122,10 @@ def _sets(size: int):
 
 
 def _shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Common shingles of each pair, a few pairs in memory at a time."""
     for batch in batches:
-        both = [len(np.intersect1d(np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64), assume_unique=True))
-                for x, y in zip(batch.column("one").to_pylist(), batch.column("two").to_pylist(), strict=True)]
+        both = [len(np.intersect1d(np.frombuffer(x.as_buffer(), np.uint64), np.frombuffer(y.as_buffer(), np.uint64), assume_unique=True))
+                for x, y in zip(batch.column("one"), batch.column("two"), strict=True)]
         yield pa.RecordBatch.from_arrays(
             [batch.column("a"), batch.column("b"), pa.array(both, pa.int64()), batch.column("total")],
             ["a", "b", "both", "total"])
@@ -152,9 +154,9 @@ def similar_texts(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFram
     blank texts have no shingles and no links. Repeated rows give repeated
     results with the same group.
 
-    Texts with equal sets are one node. Each node is first compared with the
-    smallest id that shares a prefix shingle; whole pairs are only made between nodes
-    that this left apart, so a large group of near copies takes about one comparison each.
+    Texts with equal sets are one node. Each node is first compared with one hub for
+    each prefix shingle, in turns with other hubs while that still joins groups; all pairs are only
+    made between nodes that this left apart, so a large group of near copies takes a few comparisons each.
     """
     spark = docs.sparkSession
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
@@ -175,22 +177,39 @@ def similar_texts(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFram
     fits = "least(n, other_n) * 100 >= greatest(n, other_n) * {0}".format(percent)
     sizes = broadcast_if_small(index.select(F.col("doc").alias("hub"), F.col("n").alias("other_n"),
                                             F.col("ask").alias("other_ask")).distinct())
-    to_hub = (index.where("doc <> hub").groupBy("doc", "hub", "n", "ask").agg(F.count("*").alias("common"))
-              .join(sizes, "hub").where(fits).where("common >= least(ask, other_ask)")
-              .select(F.col("hub").alias("a"), F.col("doc").alias("b")))
-    to_hub = saved(to_hub, "hub-pairs")
-    links = saved(_verified(to_hub, texts, size, percent), "hub-links")
-
-    joined = components(links)
-    placed = (index.join(joined.withColumnRenamed("id", "doc"), "doc", "left")
-              .select("token", "doc", "n", "ask", F.coalesce("component", "doc").alias("part")))
-    apart = placed.groupBy("token").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low < high")
-    rest = saved(placed.join(apart.select("token"), "token", "left_semi"), "unjoined")
+    rest = index.select("token", "doc", "n", "ask", F.col("doc").alias("part"))
+    tried = joined = None
+    for turn in range(HUB_TURNS):
+        # Each turn draws another hub for every shingle, so that near copies which one hub misses meet others.
+        lot = F.col("doc") if turn == 0 else F.xxhash64("doc", F.lit(turn))
+        hubs = rest.groupBy("token").agg(F.min(F.struct(lot.alias("lot"), F.col("doc"), F.col("part"))).alias("h"))
+        to_hub = (rest.join(hubs.select("token", F.col("h.doc").alias("hub"), F.col("h.part").alias("hub_part")), "token")
+                  .where("part <> hub_part").groupBy("doc", "hub", "n", "ask").agg(F.count("*").alias("common"))
+                  .join(sizes, "hub").where(fits).where("common >= least(ask, other_ask)")
+                  .select(F.least("hub", "doc").alias("a"), F.greatest("hub", "doc").alias("b")).distinct())
+        to_hub = saved(to_hub if tried is None else to_hub.join(tried, ["a", "b"], "left_anti"), "hub-pairs")
+        links = saved(_verified(to_hub, texts, size, percent), "hub-links")
+        tried = to_hub if tried is None else tried.unionByName(to_hub)
+        found = not links.isEmpty()
+        if joined is None or found:
+            joined = components(links if joined is None else links.unionByName(
+                joined.select(F.col("id").alias("a"), F.col("component").alias("b"))))
+        placed = (rest.drop("part").join(joined.withColumnRenamed("id", "doc"), "doc", "left")
+                  .select("token", "doc", "n", "ask", F.coalesce("component", "doc").alias("part")))
+        apart = placed.groupBy("token").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low < high")
+        rest = saved(placed.join(apart.select("token"), "token", "left_semi"), "unjoined")
+        if not found:
+            break
+
     other = rest.select("token", *[F.col(c).alias(f"other_{c}") for c in ("doc", "n", "ask", "part")])
+    # What two prefixes do not share must lie behind the end of one of them, which bounds the whole overlap.
+    behind = [F.ceil(F.lit(percent) * F.col(n) / 100) - F.col(ask) for n, ask in (("n", "ask"), ("other_n", "other_ask"))]
+    overlap = F.ceil(F.lit(percent) * (F.col("n") + F.col("other_n")) / (100 + percent))
+    need = F.greatest(F.least("ask", "other_ask"), overlap - F.greatest(*behind))
     pairs = (rest.join(other, "token").where("doc < other_doc and part <> other_part").where(fits)
-             .groupBy("doc", "other_doc", F.least("ask", "other_ask").alias("need")).agg(F.count("*").alias("common"))
+             .groupBy("doc", "other_doc", need.alias("need")).agg(F.count("*").alias("common"))
              .where("common >= need").select(F.col("doc").alias("a"), F.col("other_doc").alias("b"))
-             .join(to_hub, ["a", "b"], "left_anti"))
+             .join(tried, ["a", "b"], "left_anti"))
     more = saved(_verified(saved(pairs, "pairs"), texts, size, percent), "links")
     final = components(joined.select(F.col("id").alias("a"), F.col("component").alias("b")).unionByName(more))
 
