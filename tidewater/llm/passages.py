@@ -14,9 +14,10 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.functions import arrow_udf
 
 from tidewater.llm.hashing import mixed, run_hashes, small_batches, text_bytes, word_hashes
-from tidewater.llm.tables import saved
+from tidewater.llm.tables import light, saved
 from tidewater.operators.sizing import broadcast_if_small
 
 SURVEY = "doc_id long, seed long, n_words long, f1 long, f2 long"
@@ -72,21 +73,22 @@ def _passages(window: int):
                     if len(at):
                         keys = [run_hashes(hashes[a:b], window, seed=s)[at].view(np.int64) for s in (31, 47)]
                         doc = np.full(len(at), batch.column("doc_id")[row].as_py())
-                        yield pa.RecordBatch.from_arrays([pa.array(x) for x in (*keys, doc, at)],
+                        yield pa.RecordBatch.from_arrays([*map(pa.array, (*keys, doc)), pa.array(at, pa.int32())],
                                                          ["key", "check", "doc_id", "at"])
 
     return run
 
 
 def _cut(window: int):
-    """The words outside removed passages, joined by single spaces."""
+    """A column function of text, removed places and whole copies: the words left, how many there were and how many went."""
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for whole in batches:
-            for batch in small_batches(whole, "text"):
+    @arrow_udf("struct<kept:string,n_words:long,n_removed:long>")
+    def cut(columns: Iterator[tuple[pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        for column in columns:
+            kept, sizes, removed = [], [], []
+            for batch in small_batches(pa.RecordBatch.from_arrays(list(column), ["text", "places", "copy"]), "text"):
                 data, rows = text_bytes(batch.column("text"))
                 _, starts, ends, first = word_hashes(data, rows, lower=False)
-                kept, sizes, removed = [], [], []
                 raw = data.tobytes()
                 places, copies = batch.column("places"), batch.column("copy").to_pylist()
                 for row, (a, b) in enumerate(zip(first[:-1], first[1:], strict=True)):
@@ -106,26 +108,14 @@ def _cut(window: int):
                     kept.append(b" ".join(words).decode())
                     sizes.append(n)
                     removed.append(n - len(stay))
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column("doc_id"), pa.array(kept, pa.string()), pa.array(sizes, pa.int64()), pa.array(removed, pa.int64())],
-                    ["doc_id", "kept", "n_words", "n_removed"])
-
-    return run
-
+            yield pa.StructArray.from_arrays([pa.array(kept, pa.string()), pa.array(sizes, pa.int64()),
+                                              pa.array(removed, pa.int64())], ["kept", "n_words", "n_removed"])
 
-def without_repeats(docs: DataFrame, window: int = 50) -> DataFrame:
-    """Texts without the passages that a document with a smaller id also holds.
+    return cut
 
-    ``docs`` has ``doc_id`` (long) and ``text``. Words are split at ASCII white space and compared unchanged.
-    A word goes if any run of ``window`` words over it also stands in a document
-    with a smaller ``doc_id``; runs are judged on the given texts, not on what is
-    left of them. Returns ``doc_id``, ``kept`` (words joined by one space),
-    ``n_words`` and ``n_removed``. Null, empty and blank texts keep no words; texts shorter than
-    ``window`` words stay whole. A repeated row is treated like its first copy.
 
-    Whole copies of a text are recognized by their fingerprint and go entirely,
-    so a large group of copies costs no more than one of them.
-    """
+def _repeats(docs: DataFrame, window: int) -> DataFrame:
+    """Places of repeated passages in each document that has any; ``copy`` marks those that go entirely."""
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     survey = saved(texts.mapInArrow(_survey(window), SURVEY), "seeds")
     sizes = survey.where(F.col("n_words") >= window).select("doc_id", "n_words", "f1", "f2")
@@ -136,16 +126,34 @@ def without_repeats(docs: DataFrame, window: int = 50) -> DataFrame:
     recurring = seeds.groupBy("seed").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high")
     marks = saved(seeds.join(recurring.select("seed"), "seed", "left_semi")
                   .groupBy("doc_id").agg(F.collect_set("seed").alias("seeds")), "recurring-seeds")
-    passages = saved(texts.join(marks, "doc_id").select("doc_id", "text", "seeds")
-                     .mapInArrow(_passages(window), "key long, check long, doc_id long, at long"), "passages")
+    passages = saved(texts.join(light(marks, "seeds"), "doc_id").select("doc_id", "text", "seeds")
+                     .mapInArrow(_passages(window), "key long, check long, doc_id long, at int"), "passages")
     known = (passages.groupBy("key", "check").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"))
              .where("low < high").select("key", "check", "low"))
     places = saved(passages.join(known, ["key", "check"]).where("doc_id > low")
                    .groupBy("doc_id").agg(F.collect_set("at").alias("places"))
-                   .unionByName(copies.select("doc_id", F.lit(None).cast("array<long>").alias("places"))), "places")
-    return (texts.join(places.withColumn("copy", F.col("places").isNull()), "doc_id", "left")
-            .select("doc_id", "text", "places", "copy")
-            .mapInArrow(_cut(window), "doc_id long, kept string, n_words long, n_removed long"))
+                   .unionByName(copies.select("doc_id", F.lit(None).cast("array<int>").alias("places"))), "places")
+    return light(places.select(F.col("doc_id").alias("repeat_id"), F.col("places").alias("repeat_places"),
+                               F.col("places").isNull().alias("repeat_copy")), "repeat_places")
+
+
+def without_repeats(docs: DataFrame, window: int = 50) -> DataFrame:
+    """Texts without the passages that a document with a smaller id also holds.
+
+    ``docs`` has ``doc_id`` (long) and ``text``. Words are split at ASCII white space and compared unchanged.
+    A word goes if any run of ``window`` words over it also stands in a document
+    with a smaller ``doc_id``; runs are judged on the given texts, not on what is
+    left of them. Returns ``doc_id``, ``kept`` (words joined by one space),
+    ``n_words`` and ``n_removed``. Null, empty and blank texts keep no words; texts shorter than
+    ``window`` words stay whole. A repeated row is treated like its first copy.
+
+    Whole copies of a text are recognized by their fingerprint and go entirely,
+    so a large group of copies costs no more than one of them.
+    """
+    found = _cut(window)("text", "repeat_places", "repeat_copy")
+    return (docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+            .join(_repeats(docs, window), F.col("doc_id") == F.col("repeat_id"), "left")
+            .select("doc_id", found.alias("found")).select("doc_id", "found.*"))
 
 
 def drop_repeats(docs: DataFrame, window: int = 50) -> DataFrame:
@@ -153,9 +161,10 @@ def drop_repeats(docs: DataFrame, window: int = 50) -> DataFrame:
 
     Texts that lose nothing keep their white space. ``n_chars``, if there is such a column, follows the new text.
     """
-    cut = without_repeats(docs, window).where("n_removed > 0").select(F.col("doc_id").alias("cut_id"), "kept").distinct()
-    joined = docs.join(cut, F.col("doc_id") == F.col("cut_id"), "left").where("kept is null or kept <> ''")
-    text = F.coalesce("kept", "text")
-    changed = {"text": text} | ({"n_chars": F.when(F.col("kept").isNull(), F.col("n_chars")).otherwise(
-        F.length("kept").cast("long"))} if "n_chars" in docs.columns else {})
-    return joined.select(*[changed[c].alias(c) if c in changed else docs[c] for c in docs.columns])
+    repeats = _repeats(docs, window)
+    clean = docs.join(repeats, docs["doc_id"] == repeats["repeat_id"], "left_anti")
+    cut = (docs.join(repeats, docs["doc_id"] == repeats["repeat_id"])
+           .withColumn("text", _cut(window)("text", "repeat_places", "repeat_copy")["kept"]).where("text <> ''"))
+    if "n_chars" in docs.columns:
+        cut = cut.withColumn("n_chars", F.length("text").cast("long"))
+    return clean.select(*docs.columns).unionByName(cut.select(*docs.columns))

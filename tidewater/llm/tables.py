@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tidewater.workspace import new_run_dir
 
@@ -12,3 +13,9 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     path = new_run_dir(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def light(df: DataFrame, array: str, most: int = 2_000_000) -> DataFrame:
+    """A saved table of arrays, marked for broadcast if its arrays and rows together count ``most`` elements at most."""
+    total = df.agg(F.sum(F.greatest(F.size(array), F.lit(0)) + 1)).first()[0] or 0
+    return F.broadcast(df) if total <= most else df
