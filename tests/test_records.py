@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 import brute
 from compare import assert_rows_match
+from tidewater.functions.text import payload_text
 from tidewater.operators import records as rec
 from tidewater.operators.upsert import latest_per_key, upsert
 from tidewater.plans import keyed, streams
@@ -45,13 +46,14 @@ def test_json_parse_typed(spark, sf01, log01):
 def test_drop_keyless_and_conform(spark, sf01, log01):
     keep, conformed = [], []
     for r in _of(log01, "acct_typed"):
+        state, p = brute.parse(r["value"], brute.TYPED[:2])
+        if state == "ok" and (p["k1"] is not None or p["k2"] is not None):
+            keep.append((r["topic"], r["partition"], r["offset"], p["k1"], p["k2"]))
         state, p = brute.parse(r["value"], brute.TYPED)
         if state != "ok":
             continue
         pos = (r["topic"], r["partition"], r["offset"])
         conformed.append(pos + tuple(p[n] for n, _ in brute.TYPED))
-        if p["k1"] is not None or p["k2"] is not None:
-            keep.append(pos + (p["k1"], p["k2"]))
     assert_rows_match([tuple(r) for r in keyed.drop_keyless_rows(spark, sf01).collect()], keep)
     assert_rows_match([tuple(r) for r in keyed.conform_to_model(spark, sf01).collect()], conformed)
 
@@ -185,3 +187,16 @@ def test_upsert_is_idempotent_and_order_free(spark):
 def test_drop_keyless_refuses_empty_keys(spark):
     with pytest.raises(ValueError):
         rec.drop_keyless(spark.createDataFrame([("a",)], "v string"), [])
+
+
+def test_odd_json_and_bytes(spark):
+    # Made-up payloads: what follows an object, words for numbers, and broken UTF-8.
+    cases = [(b'{"k1":"a","k2":1}', False), (b'{"k1":"a"}{"k1":"b"}', True), (b'{"k1":"a"} xx', True), (b' {"k1":"a"} ', False),
+             (b'{"d":"NaN"}', True), (b'{"f":"Infinity"}', True), (b'{"f":1e40}', False), (b'{"d":NaN}', True)]
+    log = spark.createDataFrame([(i, bytearray(v)) for i, (v, _) in enumerate(cases)], "offset long, value binary")
+    got = {r.offset: r.malformed for r in rec.parse_records(log, rec.TYPED_MODEL, keep=["offset"]).collect()}
+    assert got == {i: bad for i, (_, bad) in enumerate(cases)}
+    raw = [(b"\xe4\xb8", "�" * 2), (b"a\xc3\xa9\xffb", "aé�b"), (b"\xf0\x9f\x99\x82\x80", "\U0001f642�"), (b"\xed\xa0\x80", "�" * 3),
+           (b"", ""), ("Ā€".encode() + b"\xe4", "Ā€�")]
+    texts = spark.createDataFrame([(i, bytearray(b)) for i, (b, _) in enumerate(raw)], "i int, b binary")
+    assert {r.i: r.t for r in texts.select("i", payload_text("b").alias("t")).collect()} == {i: t for i, (_, t) in enumerate(raw)}

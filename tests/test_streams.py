@@ -208,3 +208,24 @@ def test_catalog_append_creates_and_replaces_batches(spark, sf001, scratch):
     loans.append_borrowers_days(spark, sf001, table, [0], location=f"{scratch}/{table}")
     again = read_catalog_table(spark, table, ["batch_id", "borrower_id_no"])
     assert again.count() == first and again.columns == ["batch_id", "borrower_id_no"]
+
+
+def test_tracked_consumer_is_the_same_for_one_file_many_files_and_a_restart(spark, sf001, scratch):
+    from tidewater.plans import streams
+    from tidewater.streaming.tracking import ledger_summary
+
+    log = spark.read.parquet(f"{sf001}/message_log.parquet")
+    ledger = spark.read.parquet(f"{sf001}/offset_ledger.parquet")
+    many = os.path.join(scratch, "many")
+    log.repartition(3).write.parquet(f"{many}/message_log.parquet")
+    ledger.write.parquet(f"{many}/offset_ledger.parquet")
+    expected = sorted(tuple(r) for r in streams.stream_offset_tracking(spark, sf001).collect())
+    assert len({r[:2] for r in expected}) == len(expected) > 0
+    assert sorted(tuple(r) for r in streams.stream_offset_tracking(spark, many).collect()) == expected
+
+    src, work = os.path.join(scratch, "src"), os.path.join(scratch, "work")
+    landed = lambda df, batch_id: df.write.mode("append").parquet(f"{work}/out")
+    for part in (0, 1):  # offsets of the two files interleave
+        log.where(F.col("offset") % 2 == part).coalesce(1).write.mode("append").parquet(src)
+        track_with_ledger(stream_log(spark, src, ["acct_kv", "acct_typed"], glob="part-*.parquet"), ledger, work, process=landed)
+    assert sorted(tuple(r) for r in ledger_summary(spark.read.parquet(f"{work}/out"), work).collect()) == expected

@@ -51,7 +51,7 @@ def decode_body(body: bytes | None, codec: str = "gzip") -> tuple[str | None, st
         return None, REASON_ENVELOPE
     try:
         envelope = json.loads(bytes(body).decode("utf-8"))
-    except (UnicodeDecodeError, ValueError):
+    except (ValueError, RecursionError):
         return None, REASON_ENVELOPE
     if not isinstance(envelope, dict):
         return None, REASON_ENVELOPE
@@ -65,7 +65,7 @@ def decode_body(body: bytes | None, codec: str = "gzip") -> tuple[str | None, st
     try:
         text = raw.decode("utf-8")
         document = json.loads(text)
-    except (UnicodeDecodeError, ValueError):
+    except (ValueError, RecursionError):
         return None, REASON_DOCUMENT
     if not isinstance(document, dict):
         return None, REASON_DOCUMENT

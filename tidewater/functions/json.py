@@ -31,6 +31,22 @@ def is_malformed(text: Column, parsed: Column) -> Column:
     """True when non-null text did not parse cleanly into the record schema.
 
     Empty or blank text parses to a null struct; JSON arrays, scalars,
-    truncated text and mistyped fields set ``_corrupt_record``.
+    truncated text and mistyped fields set ``_corrupt_record``. The parser stops
+    after the first object, so a second look makes sure that nothing follows it.
     """
-    return text.isNotNull() & (parsed.isNull() | parsed[CORRUPT].isNotNull())
+    alone = F.coalesce(F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1, F.lit(False))
+    return text.isNotNull() & (parsed.isNull() | parsed[CORRUPT].isNotNull() | ~alone)
+
+
+def holds_number_words(text: Column, parsed: Column, schema: T.StructType) -> Column:
+    """True when a fractional field was read from words such as ``"NaN"`` or ``"Infinity"``.
+
+    A JSON number beyond the type's range is infinite too, and is no such word.
+    """
+    found = F.lit(False)
+    for field in schema.fields:
+        if isinstance(field.dataType, (T.FloatType, T.DoubleType)):
+            value = parsed[field.name]
+            named = F.get_json_object(text, f"$['{field.name}']").rlike("(?i)inf")
+            found = found | F.isnan(value) | ((F.abs(value) == float("inf")) & named)
+    return F.coalesce(found, F.lit(False))

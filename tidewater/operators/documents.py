@@ -215,7 +215,7 @@ def _path_kinds(batches):
                 continue
             try:
                 _walk(json.loads(text), "", seen)
-            except ValueError:
+            except (ValueError, RecursionError):
                 continue
         yield pd.DataFrame(sorted(seen), columns=["path", "kind"]) if seen else pd.DataFrame(
             {"path": pd.Series([], dtype=object), "kind": pd.Series([], dtype=object)})

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tidewater.functions.json import CORRUPT, is_malformed, parse_strict
+from tidewater.functions.json import CORRUPT, holds_number_words, is_malformed, parse_strict
 from tidewater.functions.text import payload_text
 
 # Record models of the two keyed topics.
@@ -57,7 +57,7 @@ def parse_records(log: DataFrame, model: T.StructType, keep: list[str] | None =
     text = payload_text("value")
     parsed = (log.select(*keep, text.alias("_text"))
               .withColumn("_rec", parse_strict(F.col("_text"), model)))
-    bad = is_malformed(F.col("_text"), F.col("_rec"))
+    bad = is_malformed(F.col("_text"), F.col("_rec")) | holds_number_words(F.col("_text"), F.col("_rec"), model)
     fields = [F.when(bad, F.lit(None).cast(f.dataType)).otherwise(F.col("_rec")[f.name]).alias(f.name)
               for f in model.fields]
     row = F.struct(*fields, bad.alias("malformed"), F.col("_text").isNull().alias("tombstone"))

@@ -7,6 +7,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 from tidewater.functions.text import payload_text
 from tidewater.operators import records as rec
@@ -31,8 +32,9 @@ def json_parse_typed(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def drop_keyless_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Well-formed acct_typed records unless both key fields are null."""
-    parsed = rec.well_formed(read_log(spark, tables_dir, [TYPED_TOPIC]), rec.TYPED_MODEL, keep=POS)
+    """acct_typed records unless both key fields are null; only the key fields are parsed, so others may hold anything."""
+    keys = T.StructType([f for f in rec.TYPED_MODEL.fields if f.name in rec.TYPED_KEYS])
+    parsed = rec.well_formed(read_log(spark, tables_dir, [TYPED_TOPIC]), keys, keep=POS)
     return rec.drop_keyless(parsed, rec.TYPED_KEYS).select(*POS, "k1", "k2")
 
 

@@ -19,4 +19,4 @@ WITH clean AS (
 SELECT stock_id, "timestamp", close_price, ma, up, dn,
     CASE WHEN close_price > up THEN 'above' ELSE 'below' END AS direction
 FROM banded
-WHERE close_price > up OR close_price < dn
+WHERE (close_price > up OR close_price < dn) AND up > dn

@@ -18,7 +18,7 @@ from tidewater.streaming import drain as drain_mod
 from tidewater.streaming.fanout import stream_fanout
 from tidewater.streaming.landing import drain_backlog, land_topics
 from tidewater.streaming.runner import land_batches
-from tidewater.streaming.tracking import track_with_ledger, track_with_text
+from tidewater.streaming.tracking import ledger_summary, track_with_ledger, track_with_text
 from tidewater.streaming.upserts import stream_upsert
 from tidewater.workspace import new_run_dir
 
@@ -95,9 +95,9 @@ def stream_offset_tracking(spark: SparkSession, tables_dir: str) -> DataFrame:
     run = new_run_dir(spark, "tracked")
     ledger = read_table(spark, tables_dir, "offset_ledger")
     land = land_batches(f"{run}/landed")
-    rows = track_with_ledger(_log_stream(spark, tables_dir, TRACKED_TOPICS), ledger, run,
-                             process=lambda df, bid: land(df.select(*LOG_COLUMNS), bid))
-    return rows.select("topic", "partition", "from_offset", "until_offset", "records")
+    track_with_ledger(_log_stream(spark, tables_dir, TRACKED_TOPICS), ledger, run,
+                      process=lambda df, bid: land(df.select(*LOG_COLUMNS), bid))
+    return ledger_summary(spark.read.parquet(f"{run}/landed"), run)
 
 
 def stream_text_offset_tracking(spark: SparkSession, tables_dir: str,

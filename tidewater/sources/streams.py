@@ -19,15 +19,17 @@ def stream_table(spark: SparkSession, folder: str, name: str, glob: str | None =
                  max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream the Parquet files of table ``name`` from ``folder``.
 
-    ``glob`` selects the files (default ``<name>.parquet``); the schema comes
-    from the files' footers once, so no inference runs per batch.
+    ``glob`` selects the files (default ``<name>.parquet``, which may be one file
+    or a folder of part files); the schema comes from the files' footers once,
+    so no inference runs per batch.
     """
-    pattern = glob or f"{name}.parquet"
-    schema = spark.read.option("pathGlobFilter", pattern).parquet(folder).schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", pattern)
+    # A file stream takes one file only as the match of a path pattern.
+    pattern = f"{folder.rstrip('/')}/{glob or f'{name}.parque[t]'}"
+    schema = spark.read.parquet(pattern).schema
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
-    return reader.parquet(folder)
+    return reader.parquet(pattern)
 
 
 def stream_log(spark: SparkSession, folder: str, topics: list[str] | None = None,

@@ -21,7 +21,7 @@ from pyspark.sql import types as T
 
 from tidewater.operators import offsets as off
 from tidewater.operators.sizing import broadcast_if_small
-from tidewater.sinks.batches import read_or_empty, write_partitions
+from tidewater.sinks.batches import path_exists, read_or_empty, write_partitions
 from tidewater.streaming.runner import run_to_end
 
 LEDGER_SCHEMA = T.StructType([
@@ -35,9 +35,33 @@ TEXT_SCHEMA = T.StructType([
     T.StructField("offsets", T.StringType()), T.StructField("stream_batch", T.LongType()),
 ])
 
+START_SCHEMA = T.StructType([
+    T.StructField("topic", T.StringType()), T.StructField("partition", T.IntegerType()),
+    T.StructField("position", T.LongType()),
+])
+
 Process = Callable[[DataFrame, int], None]
 
 
+def _kept_start(positions: DataFrame, workdir: str) -> DataFrame:
+    """Where this consumer first started, kept beside its checkpoint.
+
+    After a restart the checkpoint says which files are new. Their rows may lie
+    below positions saved since, so they are held against the first start only.
+    """
+    path = f"{workdir}/start"
+    if not path_exists(positions.sparkSession, f"{path}/_SUCCESS"):
+        positions.select("topic", "partition", "position").write.mode("overwrite").parquet(path)
+    return positions.sparkSession.read.schema(START_SCHEMA).parquet(path)
+
+
+def ledger_summary(landed: DataFrame, workdir: str) -> DataFrame:
+    """One row per partition read: its first start, largest offset + 1 and distinct offsets, over all batches."""
+    start = landed.sparkSession.read.schema(START_SCHEMA).parquet(f"{workdir}/start")
+    return (off.offset_ranges(landed).join(broadcast_if_small(start), ["topic", "partition"], "left")
+            .select("topic", "partition", F.coalesce("position", "from_offset").alias("from_offset"), "until_offset", "records"))
+
+
 def _start_filter(log_stream: DataFrame, positions: DataFrame) -> DataFrame:
     """Stream rows at or after their partition's start; unsaved partitions pass whole."""
     start = broadcast_if_small(positions.select("topic", "partition", F.col("position").alias("_start")))
@@ -60,7 +84,7 @@ def track_with_ledger(log_stream: DataFrame, base_ledger: DataFrame, workdir: st
     start_positions = off.ledger_positions(history)
     base_max = base_ledger.agg(F.max("batch_id")).first()[0]
     first_id = (int(base_max) + 1) if base_max is not None else 0
-    stream = _start_filter(log_stream, start_positions).drop("_start")
+    stream = _start_filter(log_stream, _kept_start(start_positions, workdir)).drop("_start")
 
     def on_batch(df: DataFrame, batch_id: int) -> None:
         df.persist()
@@ -76,7 +100,8 @@ def track_with_ledger(log_stream: DataFrame, base_ledger: DataFrame, workdir: st
             rows = ranges.select(
                 "topic", "partition",
                 F.coalesce(F.col("position"), F.col("from_offset")).alias("from_offset"),
-                "until_offset", "records",
+                # A later batch may end below an earlier one; a saved position never moves back.
+                F.greatest("until_offset", "position").alias("until_offset"), "records",
                 F.lit(first_id + int(batch_id)).cast("long").alias("batch_id"),
                 F.lit(int(batch_id)).cast("long").alias("stream_batch"))
             write_partitions(rows, ledger_path, ["stream_batch"])
@@ -112,7 +137,7 @@ def track_with_text(log_stream: DataFrame, saved_text: DataFrame, consumer: str,
         positions, _ = off.import_positions(source.select("consumer", "topic", "offsets"))
         return positions.withColumnRenamed("offset", "position")
 
-    stream = _start_filter(log_stream, latest_saved()).drop("_start")
+    stream = _start_filter(log_stream, _kept_start(latest_saved(), workdir)).drop("_start")
 
     def on_batch(df: DataFrame, batch_id: int) -> None:
         df.persist()
