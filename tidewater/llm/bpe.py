@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import itertools
 import json
+import re
 from collections.abc import Callable, Iterator
 
 import ahocorasick
@@ -22,6 +23,9 @@ from pyspark.sql import SparkSession
 from pyspark.sql.functions import arrow_udf
 
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+# The same for texts of ASCII only, which need no Unicode properties.
+PLAIN_SPLIT = (r"'s|'t|'re|'ve|'m|'ll|'d| ?[A-Za-z]+| ?[0-9]+| ?[^\t-\r A-Za-z0-9]+"
+               r"|[\t-\r ]+(?![^\t-\r ])|[\t-\r ]+")
 MOST_PIECES = 300_000  # remembered pieces per process; beyond that the memory starts anew
 DECODE_TOKENS = 1 << 18
 
@@ -40,23 +44,38 @@ class Pieces(dict):
         self.letters = byte_letters()
         self.ids = vocabulary
         self.ranks = {pair: rank for rank, pair in enumerate(merges)}
+        # How each token came about, and when; single letters are there from the start.
+        self.halves: dict[str, tuple[str, str]] = {}
+        self.made = dict.fromkeys(self.letters, -1)
+        self.pairs: dict[tuple[str, str], bool] = {}
+        for rank, (one, two) in enumerate(merges):
+            # A merge that others always get ahead of makes no token.
+            if one + two not in self.made and one in self.made and two in self.made and self._meet_first(one, two, rank):
+                self.halves[one + two] = one, two
+                self.made[one + two] = rank
         self.automaton = ahocorasick.Automaton()
-        # Only tokens that the merges can make take part.
-        made = set(self.letters) | {a + b for a, b in merges}
-        for token in made & vocabulary.keys():
-            self.automaton.add_word(token, token)
+        for token in self.made.keys() & vocabulary.keys():
+            self.automaton.add_word(token, (len(token) - 1, token))
         self.automaton.make_automaton()
-        self.pairs: dict[tuple[str, str], bool] = {}
 
-    def merged(self, text: str) -> list[str]:
-        """The merge rules applied step by step; used for pairs of tokens only."""
-        parts = list(text)
-        while len(parts) > 1:
-            rank, at = min((self.ranks.get(pair, len(self.ranks)), i) for i, pair in enumerate(itertools.pairwise(parts)))
-            if rank == len(self.ranks):
-                break
-            parts[at:at + 2] = [parts[at] + parts[at + 1]]
-        return parts
+    def _meet_first(self, left: str, right: str, limit: int) -> bool:
+        """Whether no merge of a rank below ``limit`` joins the end of one token to the start of the other.
+
+        The two tokens are taken apart again, latest merge first. Each pair of
+        neighbours on the way must not merge before one of them has grown. Of equal
+        merges the one further left comes first.
+        """
+        left_grows = right_grows = limit
+        while True:
+            rank = self.ranks.get((left, right), limit)
+            if rank < left_grows and (rank <= right_grows if right_grows < limit else rank < limit):
+                return False
+            if self.made[left] > self.made[right]:
+                left_grows, left = self.made[left], self.halves[left][1]
+            elif right in self.halves:
+                right_grows, right = self.made[right], self.halves[right][0]
+            else:
+                return True
 
     def apart(self, left: str, right: str) -> bool:
         """Whether two neighbouring tokens stay as they are under the merge rules."""
@@ -64,32 +83,42 @@ class Pieces(dict):
         if known is None:
             if len(self.pairs) > MOST_PIECES:
                 self.pairs.clear()
-            known = self.pairs[left, right] = self.merged(left + right) == [left, right]
+            known = self.pairs[left, right] = self._meet_first(left, right, len(self.ranks))
         return known
 
     def tokens(self, text: str) -> list[str]:
-        found: list[list[str]] = [[] for _ in text]
-        for end, token in self.automaton.iter(text):
-            found[end + 1 - len(token)].append(token)
-        chosen: list[str] = []
+        # Often the longest tokens from left to right are right at once.
+        chosen = [token for _, (_, token) in self.automaton.iter_long(text)]
+        if all(map(self.apart, chosen, chosen[1:])):
+            return chosen
+        longest = [""] * len(text)
+        for end, (before, token) in self.automaton.iter(text):
+            longest[end - before] = token
+        chosen = []
         at = 0
         dead = set()  # places from which no valid rest follows
-        left = [list(found[0])]
+        token = longest[0]
         while at < len(text):
-            options = left[-1]
-            while options:
-                token = options.pop()
-                if at + len(token) not in dead and (not chosen or self.apart(chosen[-1], token)):
-                    chosen.append(token)
-                    at += len(token)
-                    left.append(list(found[at]) if at < len(text) else [])
-                    break
+            while token and (at + len(token) in dead or chosen and not self.apart(chosen[-1], token)):
+                token = self.shorter(token)
+            if token:
+                chosen.append(token)
+                at += len(token)
+                token = longest[at] if at < len(text) else ""
             else:
                 dead.add(at)
-                left.pop()
-                at -= len(chosen.pop())
+                token = chosen.pop()
+                at -= len(token)
+                token = self.shorter(token)
         return chosen
 
+    def shorter(self, token: str) -> str:
+        """The longest token that a token begins with, other than itself."""
+        token = token[:-1]
+        while token and not self.automaton.exists(token):
+            token = token[:-1]
+        return token
+
     def __missing__(self, piece: str) -> list[int]:
         if len(self) > MOST_PIECES:
             self.clear()
@@ -108,6 +137,7 @@ class Codec:
         self.added = {t["content"]: t["id"] for t in spec["added_tokens"]}
         self.special = regex.compile("(" + "|".join(map(regex.escape, sorted(self.added, key=len, reverse=True))) + ")")
         self.split = regex.compile(SPLIT)
+        self.plain_split = re.compile(PLAIN_SPLIT)
         number = {letter: b for b, letter in enumerate(self.pieces.letters)}
         texts = {i: bytes(map(number.__getitem__, t)) for t, i in self.pieces.ids.items()}
         texts |= {i: t.encode() for t, i in self.added.items()}
@@ -121,7 +151,8 @@ class Codec:
             if part in self.added:
                 out.append(self.added[part])
             else:
-                out += itertools.chain.from_iterable(map(self.pieces.__getitem__, self.split.findall(part)))
+                split = self.plain_split if part.isascii() else self.split
+                out += itertools.chain.from_iterable(map(self.pieces.__getitem__, split.findall(part)))
         return out
 
     def decode(self, ids: np.ndarray) -> str:
