@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
 from tidewater.llm.hashing import mixed, run_hashes, small_batches, text_bytes, word_hashes
-from tidewater.llm.tables import light, saved
+from tidewater.llm.tables import join_counted, light, saved
 from tidewater.operators.sizing import broadcast_if_small
 
 SURVEY = "doc_id long, seed long, n_words long, f1 long, f2 long"
@@ -128,9 +128,10 @@ def _repeats(docs: DataFrame, window: int) -> DataFrame:
                   .groupBy("doc_id").agg(F.collect_set("seed").alias("seeds")), "recurring-seeds")
     passages = saved(texts.join(light(marks, "seeds"), "doc_id").select("doc_id", "text", "seeds")
                      .mapInArrow(_passages(window), "key long, check long, doc_id long, at int"), "passages")
-    known = (passages.groupBy("key", "check").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"))
-             .where("low < high").select("key", "check", "low"))
-    places = saved(passages.join(known, ["key", "check"]).where("doc_id > low")
+    known = saved(passages.groupBy("key", "check")
+                  .agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"), F.count("*").alias("n"))
+                  .where("low < high").select("key", "check", "low", "n"), "recurring-passages")
+    places = saved(join_counted(passages, known, ["key", "check"], "n").where("doc_id > low")
                    .groupBy("doc_id").agg(F.collect_set("at").alias("places"))
                    .unionByName(copies.select("doc_id", F.lit(None).cast("array<int>").alias("places"))), "places")
     return light(places.select(F.col("doc_id").alias("repeat_id"), F.col("places").alias("repeat_places"),

@@ -19,3 +19,16 @@ def light(df: DataFrame, array: str, most: int = 2_000_000) -> DataFrame:
     """A saved table of arrays, marked for broadcast if its arrays and rows together count ``most`` elements at most."""
     total = df.agg(F.sum(F.greatest(F.size(array), F.lit(0)) + 1)).first()[0] or 0
     return F.broadcast(df) if total <= most else df
+
+
+def join_counted(rows: DataFrame, known: DataFrame, keys: list[str], count: str, most: int = 2000) -> DataFrame:
+    """Inner join of ``rows`` with ``known``, where no key's rows have to meet in one task.
+
+    Both are saved tables; ``known`` has each key once, and in ``count`` how many of ``rows`` have
+    it. Keys with more than one ``most``-th of all rows, of which there are fewer than ``most``,
+    are broadcast, and only the others are shuffled.
+    """
+    limit = rows.count() / most
+    common = F.broadcast(known.where(F.col(count) > limit).drop(count))
+    rare = known.where(F.col(count) <= limit).drop(count)
+    return rows.join(common, keys).unionByName(rows.join(common.select(*keys), keys, "left_anti").join(rare, keys))
