@@ -229,3 +229,14 @@ def test_tracked_consumer_is_the_same_for_one_file_many_files_and_a_restart(spar
         log.where(F.col("offset") % 2 == part).coalesce(1).write.mode("append").parquet(src)
         track_with_ledger(stream_log(spark, src, ["acct_kv", "acct_typed"], glob="part-*.parquet"), ledger, work, process=landed)
     assert sorted(tuple(r) for r in ledger_summary(spark.read.parquet(f"{work}/out"), work).collect()) == expected
+
+
+def test_partitioned_writes_give_each_folder_few_files(spark, scratch):
+    import glob
+
+    from tidewater.sinks.batches import write_partitions
+
+    rows = spark.range(0, 4000, 1, 8).selectExpr("id", "id % 5 as day", "1L as batch_id")
+    write_partitions(rows, f"{scratch}/days", ["day", "batch_id"])
+    assert len(glob.glob(f"{scratch}/days/day=*/batch_id=1/*.parquet")) == 5
+    assert spark.read.parquet(f"{scratch}/days").count() == 4000

@@ -9,11 +9,19 @@ duplicates.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
 def write_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:
-    """Write ``df`` under ``path``, replacing only the partitions present in ``df``."""
+    """Write ``df`` under ``path``, replacing only the partitions present in ``df``.
+
+    With several partition columns, rows are grouped by them first, so that a
+    folder gets a few files and not one per task; adaptive execution still
+    splits a large folder's rows over tasks.
+    """
+    if len(partition_by) > 1:
+        df = df.hint("rebalance", *[F.col(c) for c in partition_by])
     (df.write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
      .partitionBy(*partition_by)
@@ -62,7 +70,7 @@ def append_catalog_batch(spark: SparkSession, table: str, df: DataFrame, batch_i
     spark.conf.set(conf_key, "dynamic")
     try:
         spark.sql(f"INSERT OVERWRITE TABLE {table} PARTITION (`{partition}`) "
-                  f"SELECT {names}, `{partition}` FROM {view}")
+                  f"SELECT /*+ REBALANCE(`{partition}`) */ {names}, `{partition}` FROM {view}")
     finally:
         spark.conf.set(conf_key, before)
         spark.catalog.dropTempView(view)
