@@ -25,7 +25,7 @@ from tidewater.operators.sizing import broadcast_if_small
 
 SKETCH_BITS = 18
 LONGEST = 4  # most shared prefix shingles that are asked for
-HUB_TURNS = 4  # turns of cheap comparisons before all that is still apart is compared
+HUB_TURNS = 2  # turns of cheap comparisons before all that is still apart is compared
 
 
 def shingle_sets(texts: pa.Array, size: int) -> Iterator[np.ndarray]:
@@ -79,13 +79,13 @@ def _added(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _prefixes(size: int, share: float, counts: np.ndarray):
-    """The rarest shingles of each document, as many as its share of overlap leaves room for."""
+    """The rarest shingles of each document, as many as its share of overlap leaves room for; ``at`` counts them from 0."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         usual = max(1.0, float(np.median(counts)))
         for whole in batches:
             for batch in small_batches(whole, "text"):
-                ids, tokens, asks, sizes = [], [], [], []
+                ids, tokens, asks, sizes, places = [], [], [], [], []
                 for doc_id, own in zip(batch.column("doc_id").to_numpy(), shingle_sets(batch.column("text"), size), strict=True):
                     if not len(own):
                         continue
@@ -102,10 +102,11 @@ def _prefixes(size: int, share: float, counts: np.ndarray):
                     ids.append(np.full(len(chosen), doc_id))
                     asks.append(np.full(len(chosen), ask))
                     sizes.append(np.full(len(chosen), len(own)))
+                    places.append(np.arange(len(chosen)))
                 if ids:
                     yield pa.RecordBatch.from_arrays(
-                        [pa.array(np.concatenate(x).astype(np.uint64).view(np.int64)) for x in (tokens, ids, asks, sizes)],
-                        ["token", "doc", "ask", "n"])
+                        [pa.array(np.concatenate(x).astype(np.uint64).view(np.int64)) for x in (tokens, ids, asks, sizes, places)],
+                        ["token", "doc", "ask", "n", "at"])
 
     return run
 
@@ -168,7 +169,7 @@ def similar_texts(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFram
     groups = known.where("n > 0").groupBy("n", "f1", "f2").agg(F.min("doc_id").alias("node"))
     nodes = broadcast_if_small(groups.select(F.col("node").alias("doc")))
 
-    prefixes = texts.mapInArrow(_prefixes(size, percent / 100, counts), "token long, doc long, ask long, n long")
+    prefixes = texts.mapInArrow(_prefixes(size, percent / 100, counts), "token long, doc long, ask long, n long, at long")
     index = saved(prefixes.join(nodes, "doc", "left_semi"), "prefixes")
     met = index.groupBy("token").agg(F.min("doc").alias("hub"), F.max("doc").alias("last")).where("hub < last")
     index = saved(index.join(met.select("token", "hub"), "token").distinct(), "met-prefixes")
@@ -177,7 +178,7 @@ def similar_texts(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFram
     fits = "least(n, other_n) * 100 >= greatest(n, other_n) * {0}".format(percent)
     sizes = broadcast_if_small(index.select(F.col("doc").alias("hub"), F.col("n").alias("other_n"),
                                             F.col("ask").alias("other_ask")).distinct())
-    rest = index.select("token", "doc", "n", "ask", F.col("doc").alias("part"))
+    rest = index.select("token", "doc", "n", "ask", "at", F.col("doc").alias("part"))
     tried = joined = None
     for turn in range(HUB_TURNS):
         # Each turn draws another hub for every shingle, so that near copies which one hub misses meet others.
@@ -195,21 +196,26 @@ def similar_texts(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFram
             joined = components(links if joined is None else links.unionByName(
                 joined.select(F.col("id").alias("a"), F.col("component").alias("b"))))
         placed = (rest.drop("part").join(joined.withColumnRenamed("id", "doc"), "doc", "left")
-                  .select("token", "doc", "n", "ask", F.coalesce("component", "doc").alias("part")))
+                  .select("token", "doc", "n", "ask", "at", F.coalesce("component", "doc").alias("part")))
         apart = placed.groupBy("token").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low < high")
         rest = saved(placed.join(apart.select("token"), "token", "left_semi"), "unjoined")
         if not found:
             break
 
-    other = rest.select("token", *[F.col(c).alias(f"other_{c}") for c in ("doc", "n", "ask", "part")])
+    other = rest.select("token", *[F.col(c).alias(f"other_{c}") for c in ("doc", "n", "ask", "at", "part")])
+    # Two sizes settle how much a linked pair shares, and so how early in both orders it must first meet.
+    overlap = F.ceil(F.lit(percent) * (F.col("n") + F.col("other_n")) / (100 + percent))
+    early = (F.col("at") <= F.col("n") - overlap) & (F.col("other_at") <= F.col("other_n") - overlap)
     # What two prefixes do not share must lie behind the end of one of them, which bounds the whole overlap.
     behind = [F.ceil(F.lit(percent) * F.col(n) / 100) - F.col(ask) for n, ask in (("n", "ask"), ("other_n", "other_ask"))]
-    overlap = F.ceil(F.lit(percent) * (F.col("n") + F.col("other_n")) / (100 + percent))
     need = F.greatest(F.least("ask", "other_ask"), overlap - F.greatest(*behind))
-    pairs = (rest.join(other, "token").where("doc < other_doc and part <> other_part").where(fits)
-             .groupBy("doc", "other_doc", need.alias("need")).agg(F.count("*").alias("common"))
-             .where("common >= need").select(F.col("doc").alias("a"), F.col("other_doc").alias("b"))
-             .join(tried, ["a", "b"], "left_anti"))
+    meetings = (rest.join(other, "token").where("doc < other_doc and part <> other_part").where(fits).where(early)
+                .select(F.col("doc").alias("a"), F.col("other_doc").alias("b"), need.alias("need")).distinct()
+                .join(tried, ["a", "b"], "left_anti"))
+    own = index.groupBy("doc").agg(F.collect_list("token").alias("tokens"))
+    pairs = (meetings.join(own.select(F.col("doc").alias("a"), F.col("tokens").alias("one")), "a")
+             .join(own.select(F.col("doc").alias("b"), F.col("tokens").alias("two")), "b")
+             .where(F.size(F.array_intersect("one", "two")) >= F.col("need")).select("a", "b"))
     more = saved(_verified(saved(pairs, "pairs"), texts, size, percent), "links")
     final = components(joined.select(F.col("id").alias("a"), F.col("component").alias("b")).unionByName(more))
 
