@@ -113,6 +113,19 @@ def test_drain_caps_batches_and_resumes(spark, sf001, scratch):
     assert_rows_match([tuple(r) for r in landed.drop("batch_id").collect()], expected)
 
 
+def test_drain_lands_rows_that_arrive_later(spark, sf001, scratch):
+    log = spark.read.parquet(f"{sf001}/message_log.parquet").select(*LOG_COLUMNS)
+    ckpt, out = f"{scratch}/checkpoint", f"{scratch}/landed"
+    early = log.where("offset % 1000 < 100")
+    first = drain.drain(spark, early, ckpt, out, cap=60, interval_s=0.0).count()
+    assert first == early.count() < log.count()
+    grown = log.unionByName(log.where("offset = 5"))
+    for _ in range(2):
+        landed = drain.drain(spark, grown, ckpt, out, cap=60, interval_s=0.0)
+        assert landed.groupBy("batch_id", "topic", "partition").count().agg(F.max("count")).first()[0] <= 60
+        assert_rows_match([tuple(r) for r in landed.drop("batch_id").collect()], [tuple(r) for r in grown.collect()])
+
+
 def test_backlog_drain_second_run_is_empty(spark, sf001, scratch):
     cols = ["msg_id", "queue_id", "queue_offset", "store_timestamp", "body"]
     first = drain_backlog(stream_table(spark, sf001, "loan_messages"), cols, f"{scratch}/runs",

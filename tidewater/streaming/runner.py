@@ -46,6 +46,16 @@ def run_to_end(stream: DataFrame, on_batch: BatchFn, checkpoint: str, timeout_s:
         raise RuntimeError(f"stream failed: {error}")
 
 
+def run_paced(stream: DataFrame, on_batch: BatchFn, checkpoint: str, interval_s: float) -> None:
+    """Process everything available now, one micro-batch per ``interval_s``, then stop."""
+    query = start(stream, on_batch, checkpoint, available_now=False,
+                  processing_time=f"{round(interval_s * 1000)} milliseconds")
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+
+
 def land_batches(path: str, transform: Callable[[DataFrame], DataFrame] | None = None,
                  batch_column: str = "batch_id", extra_partitions: list[str] | None = None) -> BatchFn:
     """A foreachBatch function landing each batch under its own partition of ``path``.
