@@ -61,6 +61,15 @@ def test_groups_match_brute_force(spark):
         assert sorted(tuple(r) for r in got) == sorted((i, len(s), expected[i]) for i, s in sets.items())
 
 
+def test_rows_without_an_id_are_returned_unlinked(spark):
+    text = " ".join(f"w{i}" for i in range(60))
+    rows = [(None, text), (3, text), (None, text + " end"), (2, text + " end"), (None, None), (None, "alone")]
+    frame = spark.createDataFrame(rows, "doc_id long, text string")
+    got = sorted((tuple(r) for r in similar_texts(frame).collect()), key=str)
+    assert got == sorted([(3, 56, 2), (2, 57, 2), (None, 56, None), (None, 57, None), (None, 0, None), (None, 1, None)], key=str)
+    assert sorted((r.doc_id or 0 for r in one_of_each(frame).collect())) == [0, 0, 0, 0, 2]
+
+
 def test_one_document_of_each_group_stays(spark):
     text = " ".join(f"w{i}" for i in range(60))
     rows = [(3, text, 1), (2, text + " end", 2), (9, "other words stand here alone", 3), (4, None, 4), (5, None, 5)]

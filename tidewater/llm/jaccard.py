@@ -153,7 +153,8 @@ def similar_texts(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFram
     its words as one run if they are fewer. Returns ``doc_id``, ``n_shingles``
     and ``component_id``, the smallest id reachable by links. Null, empty and
     blank texts have no shingles and no links. Repeated rows give repeated
-    results with the same group.
+    results with the same group. A row without a ``doc_id`` cannot be linked to: it has its ``n_shingles`` and a
+    null ``component_id``.
 
     Texts with equal sets are one node. Each node is first compared with one hub for
     each prefix shingle, in turns with other hubs while that still joins groups; all pairs are only
@@ -165,8 +166,9 @@ def similar_texts(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFram
     parts = (survey.where("sketch is not null").select("sketch").repartition(8)
              .mapInArrow(_added, "sketch binary").collect())
     counts = sum((np.frombuffer(zlib.decompress(p[0]), np.int64) for p in parts), np.zeros(1 << SKETCH_BITS, np.int64))
-    known = survey.where("doc_id is not null").drop("sketch")
-    groups = known.where("n > 0").groupBy("n", "f1", "f2").agg(F.min("doc_id").alias("node"))
+    known = survey.where("sketch is null").drop("sketch")
+    texts = texts.where("doc_id is not null")
+    groups = known.where("n > 0 and doc_id is not null").groupBy("n", "f1", "f2").agg(F.min("doc_id").alias("node"))
     nodes = broadcast_if_small(groups.select(F.col("node").alias("doc")))
 
     prefixes = texts.mapInArrow(_prefixes(size, percent / 100, counts), "token long, doc long, ask long, n long, at long")
@@ -222,11 +224,15 @@ def similar_texts(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFram
     owner = (groups.join(final.withColumnRenamed("id", "node"), "node", "left")
              .select("n", "f1", "f2", F.coalesce("component", "node").alias("component")))
     return (known.join(owner, ["n", "f1", "f2"], "left")
-            .select("doc_id", F.col("n").alias("n_shingles"), F.coalesce("component", "doc_id").alias("component_id")))
+            .select("doc_id", F.col("n").alias("n_shingles"),
+                    F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "doc_id")).alias("component_id")))
 
 
 def one_of_each(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
-    """The documents without near duplicates of a smaller ``doc_id``, with all their columns."""
+    """The documents without near duplicates of a smaller ``doc_id``, with all their columns.
+
+    Documents without a ``doc_id`` stay.
+    """
     groups = similar_texts(docs, size, percent)
     later = groups.where("component_id <> doc_id").select("doc_id").distinct()
     return docs.join(broadcast_if_small(later), "doc_id", "left_anti").select(*docs.columns)
