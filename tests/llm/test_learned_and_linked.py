@@ -137,6 +137,19 @@ def test_chat_repair_is_cheapest_in_one_part_and_in_many(spark, monkeypatch):
             assert all(chat.ROLES.index(b) in chat.FOLLOWS[chat.ROLES.index(a)] for a, b in itertools.pairwise(heads))
 
 
+def test_chats_under_one_id_are_handled_in_short_parts(spark, monkeypatch):
+    monkeypatch.setattr(chat, "PART", 8)
+    rows = [(c, t, role, f"{i}.{t}") for c in (None, 0) for i in range(60) for t, role in ((None, "system"), (0, "user"), (1, "assistant"))]
+    frame = spark.createDataFrame(rows + rows[:30] + [(5, 0, "user", "x"), (5, 1, "assistant", "y")], "conv_id long, turn long, role string, text string")
+    sizes = [r["count"] for r in chat._parted(frame).groupBy("conv_id", "part", "piece").count().collect()]
+    assert max(sizes) <= 8 and sum(sizes) == len(rows) + 2
+    short = chat.format_chats(frame).collect()
+    monkeypatch.setattr(chat, "PART", 1000)
+    whole = chat.format_chats(frame).collect()
+    cost = lambda out: sum(chat.MERGE * (r.action == "merged") + chat.RELABEL * (r.role != r.new_role) + chat.INSERT * r.n_inserted for r in out)
+    assert len(short) == len(whole) == len(rows) + 2 and cost(short) == cost(whole)
+
+
 def test_pipeline_keeps_clean_documents(spark, tables):
     import corpus_pipeline
 

@@ -17,6 +17,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidewater.llm.tables import saved
+from tidewater.operators.sequence import POSITION, null_safe_join, number_rows
+from tidewater.operators.sizing import broadcast_if_small
 
 ROLES = ["system", "user", "assistant", "tool"]
 START = len(ROLES)
@@ -92,12 +94,12 @@ def _mapped(function: Callable, keys: int, schema: pa.Schema):
 
 
 def _part_costs(group: list[tuple]) -> Iterator[tuple]:
-    yield *group[0][:2], _costs([r[2] for r in group]).ravel().tolist()
+    yield *group[0][:3], _costs([r[3] for r in group]).ravel().tolist()
 
 
 def _part_ends(group: list[tuple]) -> Iterator[tuple]:
     """The role before and at the end of each part of one conversation, by the same program over whole parts."""
-    tables = [np.array(r[2]).reshape(START + 1, START) for r in group]
+    tables = [np.array(r[3]).reshape(START + 1, START) for r in group]
     best, back = tables[0][START], []
     for table in tables[1:]:
         ways = best[:, None] + table[:START]
@@ -108,24 +110,46 @@ def _part_ends(group: list[tuple]) -> Iterator[tuple]:
         ends.append(int(choice[ends[-1]]))
     ends = ends[::-1]
     for i, row in enumerate(group):
-        yield *row[:2], ends[i - 1] if i else START, ends[i], i == len(group) - 1
+        yield *row[:3], ends[i - 1] if i else START, ends[i], i == len(group) - 1
 
 
 def _rendered(group: list[tuple]) -> Iterator[tuple]:
-    before, last, final = group[0][5:8]
-    chosen = repair([r[3] for r in group], before, last)
+    before, last, final = group[0][6:9]
+    chosen = repair([r[4] for r in group], before, last)
     for i, (row, role) in enumerate(zip(group, chosen, strict=True)):
         merged = role == before and STEP[before, role] == MERGE
         inserted = () if merged else FILLERS[before, role]
         close = "" if merged or before == START else "<|end|>\n"
         empty = "".join(f"<|{ROLES[r]}|>\n<|end|>\n" for r in inserted)
-        text = ("\n" if merged else f"{close}{empty}<|{ROLES[role]}|>\n") + (row[4] or "")
+        text = ("\n" if merged else f"{close}{empty}<|{ROLES[role]}|>\n") + (row[5] or "")
         text += "<|end|>\n" if final and i == len(group) - 1 else ""
-        action = "merged" if merged else "kept" if row[3] == ROLES[role] else "relabelled"
-        yield row[0], row[2], row[3], ROLES[role], action, len(inserted), text
+        action = "merged" if merged else "kept" if row[4] == ROLES[role] else "relabelled"
+        yield row[0], row[3], row[4], ROLES[role], action, len(inserted), text
         before = role
 
 
+def _parted(turns: DataFrame) -> DataFrame:
+    """The distinct turns with ``part`` and ``piece``: neighbouring turns of one conversation, at most ``PART`` of them.
+
+    A part spans ``PART`` turn numbers. Where many rows share these, they are sorted over
+    all tasks, numbered, and cut into pieces.
+    """
+    keys, order = ["conv_id", "part"], ["turn", "role", "text"]
+    rows = (turns.select(F.col("conv_id").cast("long").alias("conv_id"), F.col("turn").cast("long").alias("turn"), "role", "text")
+            .withColumn("part", F.floor(F.coalesce("turn", F.lit(0)) / PART)))
+    crowded = broadcast_if_small(rows.groupBy(*keys).count().where(F.col("count") > PART)
+                                 .select(F.col("conv_id").alias("full_conv"), F.col("part").alias("full_part")))
+    if crowded.isEmpty():
+        return rows.distinct().withColumn("piece", F.lit(0).cast("long"))
+    full = F.col("conv_id").eqNullSafe(F.col("full_conv")) & (F.col("part") == F.col("full_part"))
+    # Each stretch of the sorted rows is one task's, so no stretch is long, whatever the rows share.
+    stretches = saved(rows.join(crowded, full, "left_semi").distinct().repartitionByRange(*keys, *order)
+                      .sortWithinPartitions(*keys, *order).withColumn("stretch", F.spark_partition_id()), "crowded-turns")
+    numbered = number_rows(stretches, keys, order, F.col("stretch"))
+    return (rows.join(crowded, full, "left_anti").distinct().withColumn("piece", F.lit(0).cast("long"))
+            .unionByName(numbered.withColumn("piece", F.floor(F.col(POSITION) / PART)).drop("stretch", POSITION)))
+
+
 def format_chats(turns: DataFrame) -> DataFrame:
     """Legal roles and rendered text of every turn.
 
@@ -140,21 +164,19 @@ def format_chats(turns: DataFrame) -> DataFrame:
     Conversations of any length are handled in parts: the cost of each part from
     every role to every other is small, and joining those costs settles where each part begins and ends.
     """
-    rows = (turns.select(F.col("conv_id").cast("long").alias("conv_id"), F.col("turn").cast("long").alias("turn"),
-                         "role", "text").distinct()
-            .withColumn("part", F.floor(F.coalesce("turn", F.lit(0)) / PART)))
-    parted = rows.repartition("conv_id", "part").sortWithinPartitions("conv_id", "part", "turn", "role", "text")
+    rows, keys = _parted(turns), ["conv_id", "part", "piece"]
+    parted = rows.repartition(*keys).sortWithinPartitions(*keys, "turn", "role", "text")
     number, flag, word = pa.int64(), pa.bool_(), pa.string()
-    costs = parted.select("conv_id", "part", "role").mapInArrow(
-        _mapped(_part_costs, 2, pa.schema([("conv_id", number), ("part", number), ("costs", pa.list_(pa.float64()))])),
-        "conv_id long, part long, costs array<double>")
-    ends = saved(costs.repartition("conv_id").sortWithinPartitions("conv_id", "part").mapInArrow(
-        _mapped(_part_ends, 1, pa.schema([("conv", number), ("piece", number), ("before", number), ("last", number), ("final", flag)])),
-        "conv long, piece long, before long, last long, final boolean"), "chat-parts")
-    placed = (rows.join(ends, rows["conv_id"].eqNullSafe(ends["conv"]) & (rows["part"] == ends["piece"]))
-              .select("conv_id", "part", "turn", "role", "text", "before", "last", "final")
-              .repartition("conv_id", "part").sortWithinPartitions("conv_id", "part", "turn", "role", "text"))
+    costs = parted.select(*keys, "role").mapInArrow(
+        _mapped(_part_costs, 3, pa.schema([*((k, number) for k in keys), ("costs", pa.list_(pa.float64()))])),
+        "conv_id long, part long, piece long, costs array<double>")
+    ends = saved(costs.repartition("conv_id").sortWithinPartitions(*keys).mapInArrow(
+        _mapped(_part_ends, 1, pa.schema([*((k, number) for k in keys), ("before", number), ("last", number), ("final", flag)])),
+        "conv_id long, part long, piece long, before long, last long, final boolean"), "chat-parts")
+    placed = (null_safe_join(rows, ends, keys)
+              .select(*keys, "turn", "role", "text", "before", "last", "final")
+              .repartition(*keys).sortWithinPartitions(*keys, "turn", "role", "text"))
     return placed.mapInArrow(
-        _mapped(_rendered, 2, pa.schema([("conv_id", number), ("turn", number), ("role", word), ("new_role", word),
+        _mapped(_rendered, 3, pa.schema([("conv_id", number), ("turn", number), ("role", word), ("new_role", word),
                                          ("action", word), ("n_inserted", number), ("rendered", word)])),
         "conv_id long, turn long, role string, new_role string, action string, n_inserted long, rendered string")
