@@ -83,6 +83,14 @@ def test_an_edited_passage_is_a_near_match_and_does_not_drop_the_document(spark)
     assert sorted(r.doc_id for r in kept.collect()) == [1, 3, 3] and kept.columns == ["doc_id", "text", "item_id", "at"]
 
 
+def test_an_edited_passage_with_repeated_words_is_a_near_match(spark):
+    item = "a b one of the c d e f one of the g h"
+    docs = [(1, item.replace("d", "x")), (2, f"q r {item.replace('d', 'x y')} s"), (3, "a b one of the x one of the x one of the")]
+    got = contamination.contamination_report(spark.createDataFrame(docs, "doc_id long, text string"),
+                                             spark.createDataFrame([(7, item)], "item_id long, text string")).collect()
+    assert {r.doc_id: (r.n_hit, r.near_items) for r in got} == {1: (0, ["7"]), 2: (0, ["7"]), 3: (0, [])}
+
+
 def test_license_phrases_match_brute_force(spark):
     rng = random.Random(2)
     bits = ["under the MIT license", "Apache License, Version 2", "cc by nc", "CC-BY-NC", "under the", "mit", "license", "x", "É!"]

@@ -49,16 +49,43 @@ def _runs(index: DataFrame, items: DataFrame, window: int, size: int) -> DataFra
 
 
 def _near(runs: DataFrame, window: int, slop: int) -> DataFrame:
-    """Neighbouring runs of one item, in order and at most ``slop`` words apart, taken together."""
+    """Runs of one item, in order and at most ``slop`` words apart, taken together.
+
+    Words that an item repeats make further runs on other shifts, which may lie between
+    two that belong together. So each run continues the chain with most item words among all
+    that end close before it on a near shift, not just the run before it.
+    """
     order = Window.partitionBy("doc_id", "phrase").orderBy("first", "shift")
-    chained = (runs.withColumns({"gap": F.col("first") - F.lag("past").over(order),
-                                 "turn": F.abs(F.col("shift") - F.lag("shift").over(order))})
-               .withColumn("fresh", F.when((F.col("gap") <= slop) & (F.col("turn") <= slop), 0).otherwise(1))
-               .withColumn("chain", F.sum("fresh").over(order)))
-    return (chained.groupBy("doc_id", "phrase", "length", "chain")
-            .agg(F.min("first").alias("first"), F.max("past").alias("past"),
-                 F.sum(F.col("past") - F.col("first")).alias("matched"), F.count("*").alias("runs"))
-            .where((F.col("runs") > 1) & (F.col("matched") >= F.least(F.lit(window), F.col("length")))))
+    reached = F.max("past").over(order.rowsBetween(Window.unboundedPreceding, -1))
+    need = F.least(F.lit(window), F.col("length"))
+    stretches = (runs.withColumn("fresh", F.when(F.col("first") - reached <= slop, 0).otherwise(1))
+                 .withColumn("stretch", F.sum("fresh").over(order))
+                 .groupBy("doc_id", "phrase", "length", "stretch")
+                 .agg(F.array_sort(F.collect_list(F.struct(*[F.col(c).cast("long").alias(c) for c in ("first", "shift", "past")])))
+                      .alias("runs"), F.sum(F.col("past") - F.col("first")).alias("most"))
+                 .where((F.size("runs") > 1) & (F.col("most") >= need)))
+
+    def chain(matched, first, run, count):
+        return F.struct(matched.alias("matched"), first.alias("first"), run["past"].alias("past"), run["shift"].alias("shift"),
+                        count.cast("long").alias("runs"))
+
+    def step(state, run):
+        near = F.filter(state["open"], lambda c: c["past"] >= run["first"] - slop)
+        # Words count once, in the document and in the item.
+        added = lambda c: F.least(run["past"] - run["first"], run["past"] - c["past"],
+                                  run["past"] - run["shift"] - c["past"] + c["shift"])
+        longer = F.transform(F.filter(near, lambda c: (F.abs(c["shift"] - run["shift"]) <= slop) & (added(c) > 0)),
+                             lambda c: chain(c["matched"] + added(c), c["first"], run, c["runs"] + 1))
+        best = F.array_max(F.concat(longer, F.array(chain(run["past"] - run["first"], run["first"], run, F.lit(1)))))
+        return F.transform(F.array(best), lambda c: F.struct(
+            F.concat(near, F.array(c)).alias("open"),
+            F.when((c["runs"] > 1) & (c["matched"] >= need), F.concat(state["found"], F.array(c)))
+            .otherwise(state["found"]).alias("found")))[0]
+
+    none = F.array().cast("array<struct<matched:long,first:long,past:long,shift:long,runs:long>>")
+    found = F.aggregate("runs", F.struct(none.alias("open"), none.alias("found")), step, lambda state: state["found"])
+    return (stretches.select("doc_id", "phrase", F.explode(found).alias("c"))
+            .groupBy("doc_id", "phrase", F.col("c.first").alias("first")).agg(F.max("c.past").alias("past")))
 
 
 def benchmark_matches(docs: DataFrame, benchmark: DataFrame, window: int = 10,
