@@ -21,6 +21,7 @@ from tidewater.llm import (
     language,
     licenses,
     passages,
+    phrases,
     toxicity,
     urls,
     vectors,
@@ -111,3 +112,8 @@ def linked_embeddings(spark: SparkSession, tables: str) -> DataFrame:
 def formatted_chats(spark: SparkSession, tables: str) -> DataFrame:
     """Every conversation turn with a legal role, rendered for training."""
     return chat.format_chats(read_table(spark, tables, "conversations"))
+
+
+def fixed_phrases(spark: SparkSession, tables: str) -> DataFrame:
+    """The phrases of two to four words that belong together most in each language."""
+    return phrases.collocations(read_table(spark, tables, "documents"))
