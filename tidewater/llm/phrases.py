@@ -23,6 +23,8 @@ from tidewater.llm.tables import join_counted, saved
 
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
+ROWS = pa.schema([("lang", pa.string()), ("phrase", pa.string()), ("n", pa.int64())])
+SPACE = pa.scalar(" ", pa.large_string())
 ENDS_PIECE = np.zeros(256, bool)
 ENDS_PIECE[list(b".,;:!?\n\x0b\x0c\r")] = True
 ENDS_WORD = ENDS_PIECE.copy()
@@ -44,72 +46,115 @@ def _words(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     return words, row, np.searchsorted(np.flatnonzero(ENDS_PIECE[data]), starts) + row
 
 
-def _edges(longest: int):
-    """Edges of the texts of each batch with their counts; an edge without ``next`` ends a piece."""
-
-    def counted(texts: pa.Array, langs: pa.Array) -> pa.RecordBatch:
-        words, row, piece = _words(texts)
-        coded, langs = words.dictionary_encode(), langs.fill_null("und").dictionary_encode()
-        own, none = coded.indices.to_numpy().astype(np.int64), len(coded.dictionary)
-        columns = [own]
-        for i in range(1, longest):
-            after = np.full(len(own), none)
-            same = np.flatnonzero(piece[i:] == piece[:-i])
-            after[same] = own[same + i]
-            columns.append(after)
-        key, kinds = langs.indices.to_numpy().astype(np.int64)[row], len(langs.dictionary)
-        for column in columns:
-            if kinds * (none + 1) >= 1 << 62:
-                key, known = pd.factorize(key)
-                kinds = len(known)
-            key, kinds = key * (none + 1) + column, kinds * (none + 1)
-        # In order of words, neighbouring rows begin alike and are small when compressed.
-        codes, known = pd.factorize(key, sort=True)
-        first = np.zeros(len(known), np.int64)
-        first[codes[::-1]] = np.arange(len(codes))[::-1]
-        spelled = [coded.dictionary.take(pa.array(c[first], mask=c[first] == none)) for c in columns]
-        node = pc.binary_join_element_wise(*spelled[:-1], pa.scalar(" ", pa.large_string()), null_handling="skip")
-        return pa.RecordBatch.from_arrays(
-            [langs.dictionary.take(pa.array(langs.indices.to_numpy()[row[first]])).cast(pa.string()), node.cast(pa.string()),
-             spelled[-1].cast(pa.string()), pa.array(np.bincount(codes, minlength=len(known)))], ["lang", "node", "next", "n"])
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for whole in batches:
-            for batch in small_batches(whole, "text", 8 << 20):
-                edges = counted(batch.column("text"), batch.column("lang"))
-                for at in range(0, edges.num_rows, 100_000):
-                    yield edges.slice(at, 100_000)
+def _edges(texts: pa.Array, langs: pa.Array, longest: int) -> tuple[pa.Table, pa.Array]:
+    """The edges of some texts with their counts, and the node each starts from. Where a piece ends, phrases of fewer words take their place."""
+    words, row, piece = _words(texts)
+    coded, langs = words.dictionary_encode(), langs.fill_null("und").dictionary_encode()
+    own, none = coded.indices.to_numpy().astype(np.int64), len(coded.dictionary)
+    columns = [own]
+    for i in range(1, longest):
+        after = np.full(len(own), none)
+        same = np.flatnonzero(piece[i:] == piece[:-i])
+        after[same] = own[same + i]
+        columns.append(after)
+    key, kinds = langs.indices.to_numpy().astype(np.int64)[row], len(langs.dictionary)
+    for column in columns:
+        if kinds * (none + 1) >= 1 << 62:
+            key, known = pd.factorize(key)
+            kinds = len(known)
+        key, kinds = key * (none + 1) + column, kinds * (none + 1)
+    # In order of words, neighbouring edges begin alike and are small when compressed.
+    codes, known = pd.factorize(key, sort=True)
+    first = np.zeros(len(known), np.int64)
+    first[codes[::-1]] = np.arange(len(codes))[::-1]
+    spelled = [coded.dictionary.take(pa.array(c[first], mask=c[first] == none)) for c in columns]
+    nodes = pc.binary_join_element_wise(*spelled[:-1], SPACE, null_handling="skip")
+    return pa.table({"lang": langs.take(pa.array(row[first])),
+                     "phrase": pc.binary_join_element_wise(*spelled, SPACE, null_handling="skip").cast(pa.string()),
+                     "n": pa.array(np.bincount(codes, minlength=len(known)))}), nodes
+
+
+def _size(phrases: pa.ChunkedArray) -> pa.ChunkedArray:
+    return pc.add(pc.count_substring(phrases, " "), 1)
+
+
+def _cut(rows: pa.Table, size: int) -> pa.ChunkedArray:
+    """The phrases, without their last word where they have ``size`` words."""
+    return pc.if_else(pc.equal(_size(rows["phrase"]), size),
+                      pc.replace_substring_regex(rows["phrase"], " ?[^ ]*$", "", max_replacements=1), rows["phrase"])
+
+
+def _packed(rows: pa.Table, nodes: pa.Array, buckets: int) -> Iterator[pa.RecordBatch]:
+    """The rows of each bucket of nodes as one compressed table, which is much smaller to shuffle than its rows."""
+    bucket = pd.util.hash_array(nodes.to_numpy(zero_copy_only=False).astype(object), categorize=False) % np.uint64(buckets)
+    order = np.argsort(bucket, kind="stable")
+    rows, bucket = rows.take(pa.array(order)).combine_chunks(), bucket[order]
+    edges = np.r_[0, np.flatnonzero(np.diff(bucket)) + 1, len(bucket)]
+    for a, b in zip(edges[:-1], edges[1:], strict=True):
+        if a < b:
+            sink = pa.BufferOutputStream()
+            with pa.ipc.new_stream(sink, rows.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as out:
+                out.write_table(rows.slice(a, b - a))
+            yield pa.RecordBatch.from_arrays([pa.array([int(bucket[a])]), pa.array([sink.getvalue().to_pybytes()])], ["bucket", "rows"])
+
+
+def _summed(rows: pa.Table) -> pa.Table:
+    return rows.group_by(["lang", "phrase"], use_threads=False).aggregate([("n", "sum")]).rename_columns(ROWS.names)
+
+
+def _flow(size: int, edges: bool, least: int, buckets: int):
+    """Counts of one bucket's phrases of ``size`` words, and what they add to shorter ones.
+
+    Frequent phrases are returned as they are. The rest of the result is packed for the next shorter size.
+    With ``edges``, the bucket holds phrases of one word more, which are counted first.
+    """
+
+    def run(group: pa.Table) -> pa.Table:
+        rows = pa.concat_tables([pa.ipc.open_stream(x.as_buffer()).read_all().cast(ROWS) for x in group["rows"]])
+        out = []
+        for words in [size + 1, size] if edges else [size]:
+            rows = _summed(rows)
+            often = rows.filter(pc.and_(pc.equal(_size(rows["phrase"]), words), pc.greater_equal(rows["n"], least)))
+            out.append(often.append_column("size", pa.array(np.full(len(often), words), pa.int32())))
+            # Ends of shorter pieces meet the flow of longer runs that begin alike.
+            rows = rows.set_column(1, "phrase", _cut(rows, words))
+        rows = _summed(rows)
+        out.append(pa.Table.from_batches(_packed(rows, rows["phrase"].combine_chunks(), buckets)) if size > 1 else
+                   rows.append_column("size", pa.array(np.zeros(len(rows)), pa.int32())))
+        empty = pa.schema([("bucket", pa.int64()), ("rows", pa.binary()), *ROWS, ("size", pa.int32())]).empty_table()
+        return pa.concat_tables([empty, *out], promote_options="default")
 
     return run
 
 
-def phrase_counts(docs: DataFrame, longest: int = 4, least: int = 30) -> DataFrame:
+def phrase_counts(docs: DataFrame, longest: int = 4, least: int = 30, bucket_chars: int = 8_000_000) -> DataFrame:
     """How often each phrase of up to ``longest`` words occurs in each language, if at least ``least`` times.
 
     ``docs`` has ``text`` and ``lang``. Returns ``lang``, ``phrase`` (words joined by a space), ``size`` (its
     words) and ``n``; a row of size 0 has the number of all words of a language. Phrases on unary paths of the
     graph are left out: each lies inside longer ones with the same count.
+
+    Phrases are counted in buckets by hash, one for each ``bucket_chars`` characters of text, so a task's
+    memory does not grow with the corpus. Every text adds a frequent phrase once for many places, so no bucket is hot.
     """
-    own = Window.partitionBy("lang", "node")
-    edges = (docs.select(F.coalesce("text", F.lit("")).alias("text"), F.col("lang").cast("string").alias("lang"))
-             .mapInArrow(_edges(longest), "lang string, node string, next string, n long")
-             .repartition("lang", "node").groupBy("lang", "node", "next").agg(F.sum("n").alias("n"))
-             # One row of each node carries its flow; of the others, only frequent edges are needed.
-             .withColumns({"flow": F.sum("n").over(own), "place": F.row_number().over(own.orderBy("next"))})
-             .where((F.col("place") == 1) | (F.col("n") >= least)))
-    edges = saved(edges.withColumn("flow", F.when(F.col("place") == 1, F.col("flow"))).drop("place"), "phrase-edges", "zstd")
-    flow = edges.where("flow is not null").select(
-        "lang", F.col("node").alias("phrase"), F.size(F.split("node", " ")).alias("size"), F.col("flow").alias("n"))
-    found = edges.where("next is not null").select("lang", F.concat_ws(" ", "node", "next").alias("phrase"),
-                                                   F.lit(longest).alias("size"), "n")
+    texts = docs.select(F.coalesce("text", F.lit("")).alias("text"), F.col("lang").cast("string").alias("lang"))
+    buckets = max(1, (texts.agg(F.sum(F.length("text"))).first()[0] or 0) // bucket_chars)
+
+    def packed_edges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for whole in batches:
+            for batch in small_batches(whole, "text", 8 << 20):
+                yield from _packed(*_edges(batch.column("text"), batch.column("lang"), longest), buckets)
+
+    packed, found = texts.mapInArrow(packed_edges, "bucket long, rows binary"), None
     for size in range(longest - 1, 0, -1):
-        found = found.unionByName(flow.where(F.col("size") == size))
-        # Ends of shorter pieces meet the flow of longer runs that begin alike.
-        shorter = F.when(F.col("size") < size, F.col("phrase")).otherwise(
-            F.substring_index("phrase", " ", size - 1) if size > 1 else F.lit(""))
-        flow = saved(flow.select("lang", shorter.alias("phrase"), F.least("size", F.lit(size - 1)).alias("size"), "n")
-                     .groupBy("lang", "phrase", "size").agg(F.sum("n").alias("n")), "phrase-flow", "zstd")
-    found = saved(found.where(F.col("n") >= least).unionByName(flow), "phrases")
+        flow = saved(packed.groupBy("bucket").applyInArrow(
+            _flow(size, size == longest - 1, least, buckets), "bucket long, rows binary, lang string, phrase string, n long, size int"),
+            "phrase-flow")
+        packed = flow.where("rows is not null").select("bucket", "rows")
+        own = flow.where("rows is null").select("lang", "phrase", "size", "n")
+        found = own if found is None else found.unionByName(own)
+    totals = found.where("size = 0").groupBy("lang", "phrase", "size").agg(F.sum("n").alias("n"))
+    found = found.where("size > 0").unionByName(totals)
     if longest < 3:
         return found
     whole = found.where(F.col("size") == longest)
