@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.llm import (
+    archives,
     bpe,
     chat,
     contamination,
@@ -117,3 +118,11 @@ def formatted_chats(spark: SparkSession, tables: str) -> DataFrame:
 def fixed_phrases(spark: SparkSession, tables: str) -> DataFrame:
     """The phrases of two to four words that belong together most in each language."""
     return phrases.collocations(read_table(spark, tables, "documents"))
+
+
+def archived_pages(spark: SparkSession, tables: str) -> DataFrame:
+    """Every page as the record that its web archive holds: a response, or a revisit of an equal one."""
+    records = archives.read_packages(archives.write_packages(read_table(spark, tables, "pages")), payloads=False)
+    return (records.where(F.col("record_type").isin("response", "revisit"))
+            .select(F.col("record_id").cast("long").alias("page_id"), "payload_bytes", "payload_digest", "record_type",
+                    F.col("refers_to").cast("long").alias("refers_to"), "intact"))
