@@ -21,6 +21,7 @@ from tidewater.llm import (
     jaccard,
     language,
     licenses,
+    negatives,
     passages,
     phrases,
     toxicity,
@@ -126,3 +127,15 @@ def archived_pages(spark: SparkSession, tables: str) -> DataFrame:
     return (records.where(F.col("record_type").isin("response", "revisit"))
             .select(F.col("record_id").cast("long").alias("page_id"), "payload_bytes", "payload_digest", "record_type",
                     F.col("refers_to").cast("long").alias("refers_to"), "intact"))
+
+
+def mined_negatives(spark: SparkSession, tables: str) -> DataFrame:
+    """Hard negatives of every hundredth embedding, with components in steps of 1/256.
+
+    Every seventh embedding carries the label after its own, as a model's wrong label would.
+    """
+    rows = read_table(spark, tables, "embeddings").where(F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))))
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    rows = rows.select(F.col("vec_id").alias("id"), label.alias("label"),
+                       F.transform("embedding", lambda x: F.floor(x.cast("double") * 256)).alias("vector"))
+    return negatives.hard_negatives(rows, rows.where("id % 100 = 0").select("id"))
