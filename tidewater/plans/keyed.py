@@ -11,6 +11,7 @@ from pyspark.sql import types as T
 
 from tidewater.functions.text import payload_text
 from tidewater.operators import records as rec
+from tidewater.operators.compaction import check_settled, compact
 from tidewater.operators.upsert import DEFAULT_ORDER, latest_per_key as latest, upsert
 from tidewater.sources.tables import read_log, read_table
 from tidewater.workspace import new_run_dir
@@ -85,12 +86,25 @@ def keyed_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(f"{run}/table")
 
 
+def kv_change_compaction(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Fold the change batches of the keyed table into its current rows, as a new version of the table.
+
+    A later run with the same ``root`` reads only batches that came since. The result is proved by folding everything again.
+    """
+    changes, current = read_table(spark, tables_dir, "kv_changes"), read_table(spark, tables_dir, "kv_current")
+    columns = ["value", "count", *DEFAULT_ORDER, "batch_id"]
+    table = compact(spark, root or f"{new_run_dir(spark, 'compaction')}/table", changes.select(*columns), rec.KV_KEYS, current.select(*columns))
+    check_settled(table, changes, rec.KV_KEYS)
+    return table
+
+
 __all__ = [
     "conform_to_model",
     "drop_keyless_rows",
     "empty_string_to_null",
     "json_parse_typed",
     "keyed_upsert",
+    "kv_change_compaction",
     "latest_per_key",
     "payload_to_text",
     "upsert_rejects",
