@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.operators import documents as docs
-from tidewater.sinks.batches import append_catalog_batch, write_partitions
+from tidewater.sinks.batches import append_catalog_batch, read_or_empty, write_partitions
 from tidewater.sources.tables import read_table
+from tidewater.workspace import new_run_dir
 
 KEEP = ["msg_id", "queue_id", "queue_offset", "store_timestamp"]
 
@@ -75,6 +77,11 @@ BATCH_EPOCH = dt.datetime(2026, 3, 2, tzinfo=dt.timezone.utc)
 BORROWER_APPEND_COLUMNS = ["borrower_id_no", "id_no", "name", "age", "mobile_phone"]
 
 
+ARCHIVE_SCHEMA = "topic string, batch_id bigint, msg_id string, queue_offset bigint, document string"
+# Days that the daily jobs write twice, as a retry after a failure would.
+RETRIED_DAYS = [0, 1]
+
+
 def with_day_batch(messages: DataFrame, epoch: dt.datetime = BATCH_EPOCH) -> DataFrame:
     """Add ``batch_id``: whole UTC days from ``epoch`` to ``store_timestamp``."""
     seconds = F.unix_seconds(F.col("store_timestamp")) - F.lit(int(epoch.timestamp()))
@@ -99,7 +106,7 @@ def archive_days(spark: SparkSession, tables_dir: str, archive_path: str, days:
 
 def read_archive(spark: SparkSession, archive_path: str) -> DataFrame:
     """The archive with its partition columns typed as written (``batch_id`` BIGINT)."""
-    archive = spark.read.parquet(archive_path)
+    archive = read_or_empty(spark, archive_path, ARCHIVE_SCHEMA)
     return archive.select("topic", F.col("batch_id").cast("bigint").alias("batch_id"), "msg_id", "queue_offset",
                           "document")
 
@@ -113,3 +120,20 @@ def append_borrowers_days(spark: SparkSession, tables_dir: str, table: str, days
     parsed = docs.parse_documents(docs.decoded(_day_messages(spark, tables_dir, days), keep=["batch_id"]))
     rows = docs.extract_borrower(docs.route(parsed), keep=["batch_id"])
     append_catalog_batch(spark, table, rows.select(*BORROWER_APPEND_COLUMNS, "batch_id"), location=location)
+
+
+def parquet_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The archive after every day was written and two days were written again."""
+    archive = f"{new_run_dir(spark, 'archive')}/archive"
+    archive_days(spark, tables_dir, archive)
+    archive_days(spark, tables_dir, archive, RETRIED_DAYS)
+    return read_archive(spark, archive)
+
+
+def catalog_table_append(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The catalog table of borrowers after every day was appended and two days were appended again."""
+    table = f"ods_borrower_{uuid.uuid4().hex[:10]}"
+    location = f"{new_run_dir(spark, 'catalog')}/{table}"
+    append_borrowers_days(spark, tables_dir, table, location=location)
+    append_borrowers_days(spark, tables_dir, table, RETRIED_DAYS, location=location)
+    return spark.table(table).select("batch_id", *BORROWER_APPEND_COLUMNS)

@@ -10,11 +10,14 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 from tidewater.operators import records as rec
 from tidewater.sources.streams import stream_log, stream_table
 from tidewater.sources.tables import LOG_COLUMNS, read_log, read_table
+from tidewater.sinks.batches import read_or_empty
 from tidewater.streaming import drain as drain_mod
+from tidewater.streaming.consumer import run_tracked_upsert
 from tidewater.streaming.fanout import stream_fanout
 from tidewater.streaming.landing import drain_backlog, land_topics
 from tidewater.streaming.runner import land_batches
@@ -95,9 +98,21 @@ def stream_offset_tracking(spark: SparkSession, tables_dir: str) -> DataFrame:
     run = new_run_dir(spark, "tracked")
     ledger = read_table(spark, tables_dir, "offset_ledger")
     land = land_batches(f"{run}/landed")
-    track_with_ledger(_log_stream(spark, tables_dir, TRACKED_TOPICS), ledger, run,
-                      process=lambda df, bid: land(df.select(*LOG_COLUMNS), bid))
-    return ledger_summary(spark.read.parquet(f"{run}/landed"), run)
+    stream = _log_stream(spark, tables_dir, TRACKED_TOPICS)
+    track_with_ledger(stream, ledger, run, process=lambda df, bid: land(df.select(*LOG_COLUMNS), bid))
+    # A consumer that is already at the log's end lands nothing.
+    landed = T.StructType([*stream.schema.fields, T.StructField("batch_id", T.LongType())])
+    return ledger_summary(read_or_empty(spark, f"{run}/landed", landed), run)
+
+
+def stream_tracked_upsert(spark: SparkSession, tables_dir: str, workdir: str | None = None) -> DataFrame:
+    """kv_target kept current by a continuous consumer of acct_kv that starts at the ledger's positions and saves its own.
+
+    The consumer runs until it has caught up; rerunning with ``workdir`` goes on from there.
+    """
+    return run_tracked_upsert(_log_stream(spark, tables_dir, ["acct_kv"]), read_table(spark, tables_dir, "offset_ledger"),
+                              read_table(spark, tables_dir, "kv_target"), rec.KV_MODEL, rec.KV_KEYS,
+                              workdir or new_run_dir(spark, "tracked-upsert"))
 
 
 def stream_text_offset_tracking(spark: SparkSession, tables_dir: str,
@@ -127,6 +142,7 @@ __all__ = [
     "stream_offset_tracking",
     "stream_rate_limited",
     "stream_text_offset_tracking",
+    "stream_tracked_upsert",
     "stream_typed_upsert",
     "topic_stream_scan",
 ]

@@ -40,7 +40,7 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
-def read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+def read_or_empty(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
     """Read the table at ``path``, or an empty table of ``schema`` if nothing was written."""
     if path_exists(spark, path):
         return spark.read.schema(schema).parquet(path)

@@ -43,7 +43,7 @@ START_SCHEMA = T.StructType([
 Process = Callable[[DataFrame, int], None]
 
 
-def _kept_start(positions: DataFrame, workdir: str) -> DataFrame:
+def kept_start(positions: DataFrame, workdir: str) -> DataFrame:
     """Where this consumer first started, kept beside its checkpoint.
 
     After a restart the checkpoint says which files are new. Their rows may lie
@@ -62,7 +62,7 @@ def ledger_summary(landed: DataFrame, workdir: str) -> DataFrame:
             .select("topic", "partition", F.coalesce("position", "from_offset").alias("from_offset"), "until_offset", "records"))
 
 
-def _start_filter(log_stream: DataFrame, positions: DataFrame) -> DataFrame:
+def from_start(log_stream: DataFrame, positions: DataFrame) -> DataFrame:
     """Stream rows at or after their partition's start; unsaved partitions pass whole."""
     start = broadcast_if_small(positions.select("topic", "partition", F.col("position").alias("_start")))
     joined = log_stream.join(start, ["topic", "partition"], "left")
@@ -84,7 +84,7 @@ def track_with_ledger(log_stream: DataFrame, base_ledger: DataFrame, workdir: st
     start_positions = off.ledger_positions(history)
     base_max = base_ledger.agg(F.max("batch_id")).first()[0]
     first_id = (int(base_max) + 1) if base_max is not None else 0
-    stream = _start_filter(log_stream, _kept_start(start_positions, workdir)).drop("_start")
+    stream = from_start(log_stream, kept_start(start_positions, workdir)).drop("_start")
 
     def on_batch(df: DataFrame, batch_id: int) -> None:
         df.persist()
@@ -137,7 +137,7 @@ def track_with_text(log_stream: DataFrame, saved_text: DataFrame, consumer: str,
         positions, _ = off.import_positions(source.select("consumer", "topic", "offsets"))
         return positions.withColumnRenamed("offset", "position")
 
-    stream = _start_filter(log_stream, _kept_start(latest_saved(), workdir)).drop("_start")
+    stream = from_start(log_stream, kept_start(latest_saved(), workdir)).drop("_start")
 
     def on_batch(df: DataFrame, batch_id: int) -> None:
         df.persist()
