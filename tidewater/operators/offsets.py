@@ -20,12 +20,15 @@ from pyspark.sql import functions as F
 from pyspark.sql import Window
 
 from tidewater.functions.positions import entry_is_valid, entry_offset, entry_partition, format_positions
-from tidewater.operators.sizing import broadcast_if_small
+from tidewater.operators.sizing import broadcast_if_small, materialize
 
 TP = ["topic", "partition"]
 RANGE_COLUMNS = ["topic", "partition", "from_offset", "until_offset"]
 # Rows per offset bucket in bucketed range joins.
 BUCKET_ROWS = 4096
+# A cell with more than this many times as many rows is split.
+CROWDED = 4
+MAX_SPLITS = 100
 
 
 def offset_ranges(log: DataFrame) -> DataFrame:
@@ -116,18 +119,41 @@ def resume(log: DataFrame, positions: DataFrame, unknown: str = "read") -> DataF
     return joined.where(keep).select(*log.columns)
 
 
-def _bucket_stats(log: DataFrame) -> DataFrame:
-    """Per partition: smallest and largest offset and an offset bucket width
-    holding about ``BUCKET_ROWS`` rows on average."""
-    stats = log.groupBy(*TP).agg(F.min("offset").alias("_lo"), F.max("offset").alias("_hi"),
-                                 F.count(F.lit(1)).alias("_n"))
-    span = F.col("_hi") - F.col("_lo") + 1
-    width = F.greatest(F.lit(1), F.ceil(span * F.lit(BUCKET_ROWS) / F.col("_n")).cast("long"))
-    return stats.withColumn("_width", width)
+def _offset_buckets(log: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """How to cut each partition's offsets into buckets of about ``BUCKET_ROWS`` rows.
+
+    A partition is cut into cells of equal width. Offsets with gaps (one far-off offset is enough) crowd few
+    cells, so a crowded cell is split at approximate quantiles, into at most ``MAX_SPLITS`` parts. Returns the
+    cells of each partition and the splits of the crowded ones.
+    """
+    stats = log.groupBy(*TP).agg(F.min("offset").alias("_lo"), F.max("offset").alias("_hi"), F.count(F.lit(1)).alias("_n"))
+    width = F.ceil((F.col("_hi") - F.col("_lo") + 1).cast("double") * BUCKET_ROWS / F.col("_n")).cast("long")
+    stats = broadcast_if_small(stats.select(*TP, "_lo", "_hi", F.greatest(F.lit(1), width).alias("_width")))
+    cells = log.join(stats, TP).withColumn("_cell", _div(F.col("offset") - F.col("_lo"), F.col("_width")))
+    crowded = broadcast_if_small(cells.groupBy(*TP, "_cell").agg(F.count(F.lit(1)).alias("_n"))
+                                 .where(F.col("_n") > CROWDED * BUCKET_ROWS))
+    quantiles = F.percentile_approx("offset", F.lit([i / MAX_SPLITS for i in range(1, MAX_SPLITS)]), 100 * MAX_SPLITS)
+    step = F.greatest(F.lit(1), F.floor(F.lit(MAX_SPLITS * BUCKET_ROWS) / F.col("_n")))
+    splits = (cells.join(crowded, [*TP, "_cell"]).groupBy(*TP, "_cell").agg(quantiles.alias("_q"), F.first("_n").alias("_n"))
+              .select(*TP, "_cell", F.array_distinct(F.filter("_q", lambda q, i: (i + 1) % step == 0)).alias("_splits")))
+    return stats, broadcast_if_small(splits)
+
+
+def _div(a: F.Column, b: F.Column) -> F.Column:
+    return F.call_function("div", a, b)
 
 
-def _bucket_of(offset, lo, width):
-    return F.floor((offset - lo) / width).cast("long")
+def _bucket(offset: F.Column) -> F.Column:
+    """Bucket number, which grows with the offset; needs the columns of a cell and its splits, if any."""
+    return F.col("_cell") * MAX_SPLITS + F.coalesce(F.size(F.filter("_splits", lambda s: s <= offset)), F.lit(0))
+
+
+def _with_bucket(rows: DataFrame, offset: str, buckets: tuple[DataFrame, DataFrame], how: str = "inner") -> DataFrame:
+    """Rows with the bucket ``_bkt`` of an offset column, and with ``_lo`` and ``_hi`` of their partition."""
+    stats, splits = buckets
+    return (rows.join(stats, TP, how).withColumn("_cell", _div(F.col(offset) - F.col("_lo"), F.col("_width")))
+            .join(splits, [*TP, "_cell"], "left").withColumn("_bkt", _bucket(F.col(offset)))
+            .drop("_width", "_cell", "_splits"))
 
 
 def read_ranges(log: DataFrame, ranges: DataFrame, carry: list[str] | None = None) -> DataFrame:
@@ -139,17 +165,15 @@ def read_ranges(log: DataFrame, ranges: DataFrame, carry: list[str] | None = Non
     across tasks and a range never meets rows outside its buckets.
     """
     carry = carry or []
-    stats = broadcast_if_small(_bucket_stats(log))
-    rng = (ranges.where(F.col("from_offset") < F.col("until_offset"))
-           .join(stats, TP)
-           .withColumn("_a", F.greatest("from_offset", "_lo"))
-           .withColumn("_z", F.least("until_offset", F.col("_hi") + 1))
-           .where(F.col("_a") < F.col("_z")))
+    stats, splits = buckets = _offset_buckets(log)
+    first, last = F.greatest("from_offset", "_lo"), F.least(F.col("until_offset") - 1, "_hi")
+    cells = F.sequence(_div(F.col("_a") - F.col("_lo"), F.col("_width")), _div(F.col("_z") - F.col("_lo"), F.col("_width")))
+    rng = (ranges.where(F.col("from_offset") < F.col("until_offset")).join(stats, TP)
+           .withColumns({"_a": first, "_z": last}).where(F.col("_a") <= F.col("_z"))
+           .withColumn("_cell", F.explode(cells)).join(splits, [*TP, "_cell"], "left"))
     rng = rng.select(*TP, *carry, "from_offset", "until_offset",
-                     F.explode(F.sequence(_bucket_of(F.col("_a"), F.col("_lo"), F.col("_width")),
-                                          _bucket_of(F.col("_z") - 1, F.col("_lo"), F.col("_width")))).alias("_bkt"))
-    rows = (log.join(stats, TP)
-            .withColumn("_bkt", _bucket_of(F.col("offset"), F.col("_lo"), F.col("_width"))))
+                     F.explode(F.sequence(_bucket(F.col("_a")), _bucket(F.col("_z")))).alias("_bkt"))
+    rows = _with_bucket(log, "offset", buckets)
     hit = rows.join(rng, [*TP, "_bkt"]).where(
         (F.col("offset") >= F.col("from_offset")) & (F.col("offset") < F.col("until_offset")))
     return hit.select(*carry, *log.columns)
@@ -166,11 +190,10 @@ def unread_after(log: DataFrame, probes: DataFrame, ids: list[str]) -> DataFrame
     after it inside its bucket.
     """
     distinct = log.select(*TP, "offset").distinct()
-    stats = broadcast_if_small(_bucket_stats(distinct))
-    keyed = distinct.join(stats, TP).withColumn("_bkt", _bucket_of(F.col("offset"), F.col("_lo"), F.col("_width")))
+    buckets = _offset_buckets(distinct)
+    keyed = _with_bucket(distinct, "offset", buckets)
     pk = ids + TP
-    located = (probes.join(stats, TP, "left")
-               .withColumn("_bkt", _bucket_of(F.col("position"), F.col("_lo"), F.col("_width")))
+    located = (_with_bucket(probes, "position", buckets, "left")
                .select(*pk, "position", (F.col("_hi") + 1).alias("end_offset"), "_bkt"))
     mapped = located.where(F.col("_bkt").isNotNull())
     no_ids = [F.lit(None).cast(probes.schema[c].dataType).alias(c) for c in ids]
@@ -214,3 +237,61 @@ def hole_ranges(ledger: DataFrame) -> DataFrame:
     holes = ledger_gaps(ledger).where(F.col("kind") == "hole")
     return holes.select("batch_id", *TP, F.col("prev_until").alias("from_offset"),
                         F.col("from_offset").alias("until_offset"))
+
+
+def overlap_replays(log: DataFrame, ledger: DataFrame) -> DataFrame:
+    """Per batch and partition, the log records it read although they had been read before.
+
+    Each ledger row is one read of its range. The ends of all ranges cut a partition into segments, whose distinct log records
+    are counted once; ranges then meet segments and never single records. Returns ``batch_id``, topic,
+    partition, ``reread`` (records that a batch with a lower id had read), their ``first_offset`` and ``last_offset``, and
+    ``extra_reads`` (reads of records, less the records that the batch was first to read) where that is above 0.
+    """
+    reads = materialize(ledger.select("batch_id", *RANGE_COLUMNS).where(F.col("from_offset") < F.col("until_offset")))
+    cuts = reads.select(*TP, F.explode(F.array("from_offset", "until_offset")).alias("cut")).distinct()
+    along = Window.partitionBy(*TP).orderBy("cut")
+    cuts = materialize(cuts.select(*TP, "cut", F.row_number().over(along).alias("segment"), F.lead("cut").over(along).alias("next")))
+    segments = cuts.where(F.col("next").isNotNull()).select(*TP, "segment", F.col("cut").alias("from_offset"), F.col("next").alias("until_offset"))
+    held = (read_ranges(log.select(*TP, "offset").distinct(), segments, carry=["segment"])
+            .groupBy(*TP, "segment").agg(F.count(F.lit(1)).alias("records"), F.min("offset").alias("lo"), F.max("offset").alias("hi")))
+    start = cuts.select(*TP, F.col("cut").alias("from_offset"), F.col("segment").alias("_i"))
+    end = cuts.select(*TP, F.col("cut").alias("until_offset"), F.col("segment").alias("_j"))
+    covered = (reads.join(start, [*TP, "from_offset"]).join(end, [*TP, "until_offset"])
+               .select("batch_id", *TP, F.explode(F.sequence(F.col("_i"), F.col("_j") - 1)).alias("segment"))
+               .groupBy("batch_id", *TP, "segment").agg(F.count(F.lit(1)).alias("reads")))
+    covered = materialize(covered.join(held, [*TP, "segment"]))
+    first = covered.groupBy(*TP, "segment").agg(F.min("batch_id").alias("first"))
+    again = F.col("batch_id") > F.col("first")
+    out = covered.join(first, [*TP, "segment"]).groupBy("batch_id", *TP).agg(
+        F.sum(F.when(again, F.col("records")).otherwise(0)).alias("reread"),
+        F.min(F.when(again, F.col("lo"))).alias("first_offset"), F.max(F.when(again, F.col("hi"))).alias("last_offset"),
+        F.sum(F.col("records") * (F.col("reads") - F.when(again, 0).otherwise(1))).alias("extra_reads"))
+    return out.where(F.col("extra_reads") > 0)
+
+
+def read_plan(saved: DataFrame, log: DataFrame, topics: list[str]) -> tuple[DataFrame, DataFrame]:
+    """Each consumer's bounded read of ``topics``, from its saved positions to the log's end, and the refused saved rows.
+
+    The plan has ``consumer``, ``starting_offsets`` and ``ending_offsets``: JSON texts that name every partition the log holds, as a
+    bounded Kafka read takes them. -2 stands for the earliest offset of a partition that was never saved. Consumers with malformed
+    text for any of the topics have no plan.
+    """
+    positions, rejects = import_positions(saved.where(F.col("topic").isin(topics)).select("consumer", "topic", "offsets"))
+    ends = end_positions(log.where(F.col("topic").isin(topics))).withColumnRenamed("position", "_end")
+    planned = (saved.select("consumer").distinct().join(rejects.select("consumer").distinct(), "consumer", "left_anti")
+               .withColumn("topic", F.explode(F.array(*[F.lit(t) for t in topics]))))
+    reads = (planned.join(broadcast_if_small(ends), "topic", "left").join(positions, ["consumer", "topic", "partition"], "left")
+             .select("consumer", "topic", "partition", F.coalesce("offset", F.lit(-2)).alias("start"), F.greatest("_end", "offset").alias("end")))
+
+    def text(side: str) -> F.Column:
+        # A topic that the log does not hold has no partitions, and is left out.
+        entries = F.array_sort(F.collect_list(F.when(F.col("partition").isNotNull(), F.struct("partition", side))))
+        return F.array_join(F.transform(entries, lambda e: F.format_string('"%d":%d', e["partition"], e[side])), ",")
+
+    per_topic = reads.groupBy("consumer", "topic").agg(text("start").alias("start"), text("end").alias("end"))
+
+    def whole(side: str) -> F.Column:
+        entries = F.array_sort(F.collect_list(F.when(F.col(side) != "", F.format_string('"%s":{%s}', F.col("topic"), F.col(side)))))
+        return F.concat(F.lit("{"), F.array_join(entries, ","), F.lit("}"))
+
+    return per_topic.groupBy("consumer").agg(whole("start").alias("starting_offsets"), whole("end").alias("ending_offsets")), rejects

@@ -143,3 +143,15 @@ def ledger_hole_replay(spark: SparkSession, tables_dir: str) -> DataFrame:
     batch that skipped them; for reprocessing after a lost commit."""
     holes = off.hole_ranges(read_table(spark, tables_dir, "offset_ledger"))
     return off.read_ranges(read_log(spark, tables_dir, TRACKED_TOPICS), holes, carry=["batch_id"])
+
+
+def ledger_overlap_replays(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per batch, the log records it read again because commits were replayed."""
+    return off.overlap_replays(read_log(spark, tables_dir), read_table(spark, tables_dir, "offset_ledger"))
+
+
+def consumer_read_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Start and end offset texts of each consumer's bounded read; saved rows with malformed text are written to rejects."""
+    plan, rejects = off.read_plan(read_table(spark, tables_dir, "consumer_positions"), read_log(spark, tables_dir), TRACKED_TOPICS)
+    rejects.write.parquet(f"{new_run_dir(spark, 'read-plan')}/rejects")
+    return plan

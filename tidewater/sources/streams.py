@@ -9,6 +9,8 @@ are picked up by later micro-batches.
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -52,3 +54,20 @@ def kafka_log(spark: SparkSession, servers: str, topics: list[str],
     if max_offsets_per_trigger:
         reader = reader.option("maxOffsetsPerTrigger", int(max_offsets_per_trigger))
     return reader.load().select(*LOG_COLUMNS)
+
+
+def slice_options(starting: str, ending: str) -> dict[str, str]:
+    """Options of a bounded Kafka read between two offset texts such as ``{"acct_kv":{"0":30,"1":-2}}``.
+
+    Both must name the same partitions, which are the ones that are read.
+    """
+    first, last = ({t: sorted(map(int, p)) for t, p in json.loads(x).items()} for x in (starting, ending))
+    if first != last:
+        raise ValueError("both offset texts must name the same partitions")
+    return {"assign": json.dumps(first), "startingOffsets": starting, "endingOffsets": ending}
+
+
+def kafka_slice(spark: SparkSession, servers: str, starting: str, ending: str) -> DataFrame:
+    """A bounded part of a Kafka log between two offset texts (needs the Kafka connector on the classpath)."""
+    reader = spark.read.format("kafka").option("kafka.bootstrap.servers", servers)
+    return reader.options(**slice_options(starting, ending)).load().select(*LOG_COLUMNS)
