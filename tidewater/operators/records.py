@@ -58,12 +58,12 @@ def parse_records(log: DataFrame, model: T.StructType, keep: list[str] | None =
     parsed = (log.select(*keep, text.alias("_text"))
               .withColumn("_rec", parse_strict(F.col("_text"), model)))
     bad = is_malformed(F.col("_text"), F.col("_rec")) | holds_number_words(F.col("_text"), F.col("_rec"), model)
-    fields = [F.when(bad, F.lit(None).cast(f.dataType)).otherwise(F.col("_rec")[f.name]).alias(f.name)
-              for f in model.fields]
-    row = F.struct(*fields, bad.alias("malformed"), F.col("_text").isNull().alias("tombstone"))
-    # A one-row generator keeps later filters on the parsed fields above the
-    # parse; pushed below it, each filter would inline from_json again.
-    return parsed.select(*keep, F.inline(F.array(row)))
+    row = F.struct("_rec", bad.alias("malformed"), F.col("_text").isNull().alias("tombstone"))
+    # A one-row generator keeps the fields and later filters on them above the parse and its
+    # checks; merged into one expression, each of them would repeat both.
+    checked = parsed.select(*keep, F.inline(F.array(row)))
+    fields = [F.when(~F.col("malformed"), F.col("_rec")[f.name]).alias(f.name) for f in model.fields]
+    return checked.select(*keep, *fields, "malformed", "tombstone")
 
 
 def _all_null(cols: list[str]) -> Column:
