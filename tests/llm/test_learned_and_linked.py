@@ -157,3 +157,13 @@ def test_pipeline_keeps_clean_documents(spark, tables):
     rows = out.select("doc_id", "n_tokens", "intact").collect()
     docs = spark.read.parquet(f"{tables}/documents.parquet").count()
     assert len({r.doc_id for r in rows}) == len(rows) and 0.6 * docs < len(rows) < docs and all(r.intact and r.n_tokens for r in rows)
+
+
+def test_nothing_to_learn_from(spark):
+    docs = spark.createDataFrame([(1, "some words", None, 0), (2, None, "en", 0), (3, "--", "en", 0)], "doc_id long, text string, lang string, toxic int")
+    for own in (docs, docs.where("false")):
+        judged = language_of(own, learn_languages(own))
+        found = own.select("doc_id", judged("text").alias("f")).select("doc_id", "f.*").collect()
+        assert [tuple(r) for r in found] == [(1, "und", 0.0, True), (2, "und", 0.0, False), (3, "und", 0.0, False)][:len(found)]
+        score = toxicity_of(own, learn_toxicity(own))
+        assert all(r[0] < 0.5 for r in own.select(score("text")).collect())

@@ -116,3 +116,9 @@ def test_edited_notices_are_labelled_and_versions_kept_apart(spark):
     got = {r.doc_id: r.labels for r in licenses.license_report(
         spark.createDataFrame(docs, "doc_id long, text string"), licenses.license_templates(spark)).collect()}
     assert got == {1: ["mit"], 2: ["gpl-3"], 3: []}
+
+
+def test_a_notice_repeated_in_a_row_keeps_its_label(spark):
+    docs = spark.createDataFrame([(i, "All rights reserved. " * i) for i in range(1, 6)], "doc_id long, text string")
+    found = licenses.license_report(docs, licenses.license_templates(spark)).collect()
+    assert len({tuple(r.labels) for r in found}) == 1 and found[0].labels

@@ -76,3 +76,10 @@ def test_one_document_of_each_group_stays(spark):
     kept = one_of_each(spark.createDataFrame(rows, "doc_id long, text string, n long"))
     assert kept.columns == ["doc_id", "text", "n"] and sorted(r.doc_id for r in kept.collect()) == [2, 4, 5, 9]
     assert one_of_each(kept.where("false")).count() == 0
+
+
+def test_a_row_that_was_loaded_twice_stays_once(spark):
+    text = "some made up words that are long enough"
+    rows = [(1, text, "a"), (1, text, "a"), (2, text, "b"), (3, "another one of them", "c"), (3, "with two quite different texts", "d"), (None, text, "e")]
+    kept = one_of_each(spark.createDataFrame(rows, "doc_id long, text string, source string"))
+    assert sorted((tuple(r) for r in kept.collect()), key=repr) == sorted([rows[0], *rows[3:]], key=repr)

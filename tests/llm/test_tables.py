@@ -1,6 +1,8 @@
-"""Joins that spread common keys."""
+"""Joins that spread common keys, and intermediate tables that go."""
 
-from tidewater.llm.tables import join_counted
+import pytest
+
+from tidewater.llm.tables import discard, join_counted, recorded, saved
 
 
 def test_join_counted_keeps_common_and_rare_keys(spark):
@@ -9,3 +11,15 @@ def test_join_counted_keeps_common_and_rare_keys(spark):
     found = {tuple(r) for r in join_counted(rows, known, ["key"], "n", most=10).collect()}
     assert found == {("common", i, 7) for i in range(50)} | {("rare", 50, 8)}
     assert join_counted(rows.limit(0), known.limit(0), ["key"], "n").count() == 0
+
+
+def test_recorded_tables_are_discarded_and_others_stay(spark):
+    folders = []
+    outside = saved(spark.range(3), "outside")
+    with recorded(folders):
+        inside = saved(spark.range(4), "inside")
+    assert len(folders) == 1 and inside.count() == 4
+    discard(spark, folders)
+    assert not folders and outside.count() == 3
+    with pytest.raises(Exception, match="(?i)not.exist"):
+        inside.count()

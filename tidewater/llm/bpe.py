@@ -9,6 +9,7 @@ time linear in the text. Decoding reads token bytes by offset from one buffer.
 
 from __future__ import annotations
 
+import functools
 import itertools
 import json
 import re
@@ -132,19 +133,24 @@ class Codec:
 
     def __init__(self, definition: str):
         spec = json.loads(definition)
-        merges = [tuple(m.split(" ") if isinstance(m, str) else m) for m in spec["model"]["merges"]]
-        self.pieces = Pieces(spec["model"]["vocab"], merges)
+        self.definition = definition
         self.added = {t["content"]: t["id"] for t in spec["added_tokens"]}
         self.special = regex.compile("(" + "|".join(map(regex.escape, sorted(self.added, key=len, reverse=True))) + ")")
         self.split = regex.compile(SPLIT)
         self.plain_split = re.compile(PLAIN_SPLIT)
-        number = {letter: b for b, letter in enumerate(self.pieces.letters)}
-        texts = {i: bytes(map(number.__getitem__, t)) for t, i in self.pieces.ids.items()}
+        number = {letter: b for b, letter in enumerate(byte_letters())}
+        texts = {i: bytes(map(number.__getitem__, t)) for t, i in spec["model"]["vocab"].items()}
         texts |= {i: t.encode() for t, i in self.added.items()}
         parts = [texts.get(i, b"") for i in range(max(texts) + 1)]
         self.bytes = np.frombuffer(b"".join(parts), np.uint8)
         self.offsets = np.cumsum([0, *map(len, parts)])
 
+    @functools.cached_property
+    def pieces(self) -> Pieces:
+        """What encoding needs; a process that only decodes never holds it."""
+        model = json.loads(self.definition)["model"]
+        return Pieces(model["vocab"], [tuple(m.split(" ") if isinstance(m, str) else m) for m in model["merges"]])
+
     def encode(self, text: str) -> list[int]:
         out: list[int] = []
         for part in self.special.split(text) if self.added else [text]:

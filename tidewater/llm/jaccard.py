@@ -231,8 +231,13 @@ def similar_texts(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFram
 def one_of_each(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
     """The documents without near duplicates of a smaller ``doc_id``, with all their columns.
 
-    Documents without a ``doc_id`` stay.
+    Documents without a ``doc_id`` stay. Of rows that repeat an id and its text, one stays.
     """
-    groups = similar_texts(docs, size, percent)
+    groups = saved(similar_texts(docs, size, percent).select("doc_id", "component_id").where("doc_id is not null"), "groups")
     later = groups.where("component_id <> doc_id").select("doc_id").distinct()
-    return docs.join(broadcast_if_small(later), "doc_id", "left_anti").select(*docs.columns)
+    kept = docs.join(broadcast_if_small(later), "doc_id", "left_anti").select(*docs.columns)
+    repeated = broadcast_if_small(groups.groupBy("doc_id").count().where("count > 1").select("doc_id"))
+    if repeated.isEmpty():
+        return kept
+    return (kept.join(repeated, "doc_id", "left_anti").select(*docs.columns)
+            .unionByName(kept.join(repeated, "doc_id", "left_semi").select(*docs.columns).dropDuplicates(["doc_id", "text"])))

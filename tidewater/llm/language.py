@@ -80,8 +80,6 @@ def softmax(logits: np.ndarray) -> np.ndarray:
 def train(texts: list[str], languages: list[str], width: int = 16, rounds: int = 6, rate: float = 0.5) -> LanguageModel:
     """Fit a model to labelled passages. A fifth of them only calibrate its confidence."""
     labels = sorted(set(languages))
-    if not labels:
-        raise ValueError("no labelled texts to learn languages from")
     random = np.random.default_rng(1)
     inputs = random.uniform(-0.5, 0.5, (1 << BUCKET_BITS, width)) / width
     output, bias = np.zeros((width, len(labels))), np.zeros(len(labels))
@@ -123,14 +121,20 @@ def learn_languages(docs: DataFrame, most: int = 4000, passage: int = 1000) -> L
     ``docs`` has ``doc_id``, ``text`` and ``lang``. At most ``most`` documents
     are used, chosen by a hash of ``doc_id``; each gives one passage of
     up to ``passage`` characters, every other one a short passage of 80, from a place that
-    the hash chooses. Rows with a null text or language, or without a letter, are left out.
+    the hash chooses. Rows with a null text or language, or without a letter, are left out. Without any
+    other row the model knows no language.
     """
+    docs = docs.where(F.col("text").isNotNull() & F.col("lang").isNotNull())
+    # Hashes are spread evenly, so a bound on them leaves each task few rows to offer.
+    share = min(1.0, 1.5 * most / max(1, docs.count()))
     place = F.xxhash64(F.col("doc_id").cast("string"))
     length = F.when(place % 2 == 0, passage).otherwise(80)
     start = F.pmod(F.shiftright(place, 8), F.greatest(F.length("text") - length, F.lit(1))) + 1
-    sample = (docs.where(F.col("text").isNotNull() & F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
+    sample = (docs.where(F.col("text").rlike(r"\p{L}") & (place <= F.lit(int(share * (2**64 - 1)) - 2**63 if share < 1 else 2**63 - 1)))
               .select(place.alias("place"), F.col("text").substr(start.cast("int"), length).alias("passage"), "lang")
               .orderBy("place", "passage", "lang").limit(most).collect())
+    if not sample:
+        return LanguageModel([], np.zeros((0, 0), np.float32), np.zeros(0))
     return train([r.passage for r in sample], [r.lang for r in sample])
 
 
@@ -139,8 +143,12 @@ def language_of(docs: DataFrame, model: LanguageModel) -> Callable[[str], Column
 
     A text that is null or has no letter gets ``und``, a score of 0 and is not
     accepted. Others get a learned language and the calibrated chance that it
-    is right; they are accepted if it is at least the model's ``least``.
+    is right; they are accepted if it is at least the model's ``least``. A model that knows no language
+    gives every text ``und`` and 0, and accepts those with a letter.
     """
+    if not model.labels:
+        return lambda text: F.struct(F.lit("und").alias("lang"), F.lit(0.0).alias("score"),
+                                     F.coalesce(F.col(text).rlike(r"\p{L}"), F.lit(False)).alias("accepted"))
     shipped = docs.sparkSession.sparkContext.broadcast(vars(model))
 
     @arrow_udf("struct<label:int,score:double>")

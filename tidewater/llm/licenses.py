@@ -62,7 +62,7 @@ def license_spans(docs: DataFrame, templates: DataFrame, drift: int = 3,
     result has ``doc_id``, ``label``, ``exact``, ``first`` and ``past`` (word
     places), ``score`` (share of the template found there) and ``verified``:
     a whole exact phrase, or at least ``share`` of another template within its own length
-    plus ``drift`` words. Diagonals up to ``drift`` words apart are merged,
+    plus ``drift`` words. Diagonals up to ``drift`` words apart, and closer than the template is long, are merged,
     and of notices that start at the same word (such as two versions of one license) the best wins.
     The second result has ``doc_id`` and ``n_words``.
 
@@ -72,7 +72,7 @@ def license_spans(docs: DataFrame, templates: DataFrame, drift: int = 3,
     phrases = materialize(
         templates.select("label", "exact", words(F.col("text")).alias("words")).distinct()
         .where(F.size("words") >= GRAM_WORDS)
-        .withColumns({"length": F.size("words"), "phrase": F.struct("label", "exact", F.xxhash64("words").alias("version"))}))
+        .withColumns({"length": F.size("words"), "phrase": F.struct("label", "exact", F.size("words").alias("length"), F.xxhash64("words").alias("version"))}))
     terms = materialize(phrase_grams(phrases, GRAM_WORDS))
     index = materialize(postings(docs, broadcast_if_small(terms.select("key", "gram").distinct()), GRAM_WORDS))
     votes = (index.join(broadcast_if_small(terms.select("phrase", "key", F.col("at").alias("own_at"))), "key")
@@ -81,7 +81,7 @@ def license_spans(docs: DataFrame, templates: DataFrame, drift: int = 3,
              .agg(F.count("*").alias("votes"), F.min("at").alias("first"), F.max("at").alias("last")))
     order = Window.partitionBy("doc_id", "phrase").orderBy("diagonal")
     apart = F.col("diagonal") - F.lag("diagonal").over(order)
-    merged = (votes.withColumn("fresh", F.when((apart <= drift) & ~F.col("phrase.exact"), 0).otherwise(1))
+    merged = (votes.withColumn("fresh", F.when((apart <= F.least(F.lit(drift), F.col("phrase.length") - 1)) & ~F.col("phrase.exact"), 0).otherwise(1))
               .withColumn("group", F.sum("fresh").over(order))
               .groupBy("doc_id", "phrase", "group")
               .agg(F.sum("votes").alias("votes"), F.min("first").alias("first"),

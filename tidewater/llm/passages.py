@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
 from tidewater.llm.hashing import mixed, run_hashes, small_batches, text_bytes, word_hashes
-from tidewater.llm.tables import join_counted, light, saved
+from tidewater.llm.tables import join_counted, saved
 from tidewater.operators.sizing import broadcast_if_small
 
 SURVEY = "doc_id long, seed long, n_words long, f1 long, f2 long"
@@ -126,7 +126,7 @@ def _repeats(docs: DataFrame, window: int) -> DataFrame:
     recurring = seeds.groupBy("seed").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high")
     marks = saved(seeds.join(recurring.select("seed"), "seed", "left_semi")
                   .groupBy("doc_id").agg(F.collect_set("seed").alias("seeds")), "recurring-seeds")
-    passages = saved(texts.join(light(marks, "seeds"), "doc_id").select("doc_id", "text", "seeds")
+    passages = saved(texts.join(marks, "doc_id").select("doc_id", "text", "seeds")
                      .mapInArrow(_passages(window), "key long, check long, doc_id long, at int"), "passages")
     known = saved(passages.groupBy("key", "check")
                   .agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"), F.count("*").alias("n"))
@@ -134,8 +134,8 @@ def _repeats(docs: DataFrame, window: int) -> DataFrame:
     places = saved(join_counted(passages, known, ["key", "check"], "n").where("doc_id > low")
                    .groupBy("doc_id").agg(F.collect_set("at").alias("places"))
                    .unionByName(copies.select("doc_id", F.lit(None).cast("array<int>").alias("places"))), "places")
-    return light(places.select(F.col("doc_id").alias("repeat_id"), F.col("places").alias("repeat_places"),
-                               F.col("places").isNull().alias("repeat_copy")), "repeat_places")
+    return places.select(F.col("doc_id").alias("repeat_id"), F.col("places").alias("repeat_places"),
+                         F.col("places").isNull().alias("repeat_copy"))
 
 
 def without_repeats(docs: DataFrame, window: int = 50) -> DataFrame:
@@ -163,9 +163,10 @@ def drop_repeats(docs: DataFrame, window: int = 50) -> DataFrame:
     Texts that lose nothing keep their white space. ``n_chars``, if there is such a column, follows the new text.
     """
     repeats = _repeats(docs, window)
-    clean = docs.join(repeats, docs["doc_id"] == repeats["repeat_id"], "left_anti")
-    cut = (docs.join(repeats, docs["doc_id"] == repeats["repeat_id"])
-           .withColumn("text", _cut(window)("text", "repeat_places", "repeat_copy")["kept"]).where("text <> ''"))
+    marked = docs.join(repeats, docs["doc_id"] == repeats["repeat_id"], "left")
+    whole = F.col("repeat_id").isNull()
+    cut = (marked.withColumn("_cut", _cut(window)(F.when(~whole, F.col("text")), "repeat_places", "repeat_copy"))
+           .where(whole | (F.col("_cut.kept") != "")).withColumn("text", F.when(whole, F.col("text")).otherwise(F.col("_cut.kept"))))
     if "n_chars" in docs.columns:
-        cut = cut.withColumn("n_chars", F.length("text").cast("long"))
-    return clean.select(*docs.columns).unionByName(cut.select(*docs.columns))
+        cut = cut.withColumn("n_chars", F.when(whole, F.col("n_chars")).otherwise(F.length("text")).cast(docs.schema["n_chars"].dataType))
+    return cut.select(*docs.columns)

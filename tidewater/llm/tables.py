@@ -2,25 +2,44 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.workspace import new_run_dir
 
 
+_recorded: list[list[str]] = []
+
+
+@contextmanager
+def recorded(folders: list[str]) -> Iterator[None]:
+    """Add the folder of every table that is saved meanwhile to ``folders``."""
+    _recorded.append(folders)
+    try:
+        yield
+    finally:
+        _recorded.pop()
+
+
+def discard(spark: SparkSession, folders: list[str]) -> None:
+    """Delete recorded folders and empty the list. Nothing may still have to read them."""
+    while folders:
+        path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folders.pop())
+        path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def saved(df: DataFrame, name: str, compression: str = "snappy") -> DataFrame:
     """Write ``df`` as Parquet to a new folder that all executors share, and read it back."""
     path = new_run_dir(df.sparkSession, name)
+    for folders in _recorded:
+        folders.append(path)
     df.write.option("compression", compression).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def light(df: DataFrame, array: str, most: int = 2_000_000) -> DataFrame:
-    """A saved table of arrays, marked for broadcast if its arrays and rows together count ``most`` elements at most."""
-    total = df.agg(F.sum(F.greatest(F.size(array), F.lit(0)) + 1)).first()[0] or 0
-    return F.broadcast(df) if total <= most else df
-
-
 def join_counted(rows: DataFrame, known: DataFrame, keys: list[str], count: str, most: int = 2000) -> DataFrame:
     """Inner join of ``rows`` with ``known``, where no key's rows have to meet in one task.
 

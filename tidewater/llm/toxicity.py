@@ -18,6 +18,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
+from tidewater.llm.tables import saved
+
 WORDS = re.compile(r"[^\W\d_]+|[\"“”«»„]")
 QUOTES = frozenset("\"“”«»„")
 # Words that report or reject what others said, in the four languages of the corpus.
@@ -122,10 +124,9 @@ def features(text: str, lexicon: Lexicon) -> tuple[float, float, float, float]:
 def _fitted(rows: np.ndarray, toxic: np.ndarray, start: list[float]) -> list[float]:
     """Logistic regression by gradient descent, held near ``start`` where the labels say nothing."""
     weights, prior = np.array(start), np.array(start)
-    balance = np.where(toxic == 1, 0.5 / max(1, toxic.sum()), 0.5 / max(1, (1 - toxic).sum()))
-    for _ in range(2000):
+    for _ in range(4000):
         chance = 1 / (1 + np.exp(-rows @ weights))
-        weights -= 0.5 * (rows.T @ (balance * (chance - toxic)) + 0.001 * (weights - prior))
+        weights -= rows.T @ (chance - toxic) / len(toxic) + 0.0003 * (weights - prior)
     return weights.tolist()
 
 
@@ -136,16 +137,17 @@ def learn_toxicity(docs: DataFrame, most: int = 12_000, support: float = 0.02, p
     labelled documents, chosen by a hash of ``doc_id``, are used. A term stands in at least
     the share ``support`` of the toxic documents and, weighted for the sizes of both classes,
     ``purity`` of its documents are toxic. A stem is a beginning that many such
-    words share. Rows with a null text or label are left out.
+    words share. Rows with a null text or label are left out. If the others are all toxic or all clean,
+    nothing can be learned and every text scores low.
     """
     place = F.xxhash64(F.col("doc_id").cast("string"))
     sample = (docs.where(F.col("text").isNotNull() & F.col("toxic").isin(0, 1))
               .select(place.alias("place"), "text", F.col("toxic").cast("int").alias("toxic")))
     cut = sample.select("place").orderBy("place").limit(most).agg(F.max("place")).first()[0]
-    sample = sample.where(F.col("place") <= F.lit(cut)) if cut is not None else sample
+    sample = saved(sample.where(F.col("place") <= F.lit(cut)), "toxicity-sample")
     counts = {r.toxic: r["count"] for r in sample.groupBy("toxic").count().collect()}
     if len(counts) < 2:
-        raise ValueError("both toxic and clean labelled texts are needed")
+        return ToxicityModel([], [])
     enough = max(3, support * counts[1])
     words = (sample.select("place", "toxic", F.explode(F.array_distinct(F.split(F.lower("text"), r"[^\p{L}]+"))).alias("word"))
              .where(F.length("word") > 2))
