@@ -1,13 +1,16 @@
 """Repeated passages against brute force; byte-pair encoding against the tokenizers library."""
 
+import hashlib
 import os
 import random
 import re
 
 import tokenizers
 
+from tidewater.llm import queries
 from tidewater.llm.bpe import codec_functions
 from tidewater.llm.passages import drop_repeats, without_repeats
+from tidewater.sources.tables import read_table
 
 
 def split(text):
@@ -64,3 +67,22 @@ def test_tokens_equal_the_library(spark):
         expected = library.encode(texts[i] or "", add_special_tokens=False).ids
         assert ids == expected, texts[i]
         assert text == library.decode(expected, skip_special_tokens=False) == (texts[i] or "")
+
+
+def test_registered_tokens_of_whole_documents(spark, tables):
+    library = tokenizers.Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    digest = lambda text: hashlib.sha256(text.encode()).hexdigest()
+    expected = []
+    for r in read_table(spark, tables, "documents").select("doc_id", "text").collect():
+        ids = library.encode(r.text or "", add_special_tokens=False).ids
+        expected.append((r.doc_id, len(ids), digest(",".join(map(str, ids))), digest(library.decode(ids, skip_special_tokens=False))))
+    found = queries.encoded_documents(spark, tables)
+    assert found.columns == ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"]
+    assert sorted(tuple(r) for r in found.collect()) == sorted(expected)
+
+
+def test_registered_passages_of_whole_documents(spark, tables):
+    rows = [tuple(r) for r in read_table(spark, tables, "documents").select("doc_id", "text").collect()]
+    found = queries.unrepeated_documents(spark, tables)
+    assert found.columns == ["doc_id", "n_words", "n_removed", "kept_sha256"]
+    assert sorted(tuple(r) for r in found.collect()) == [(i, n, gone, hashlib.sha256(kept.encode()).hexdigest()) for i, kept, n, gone in brute(rows, 50)]

@@ -180,6 +180,22 @@ def _codec(shipped: Broadcast) -> Codec:
     return held["codec"]
 
 
+def _ship(spark: SparkSession, vocabulary: str) -> Broadcast:
+    with open(vocabulary, encoding="utf-8") as file:
+        return spark.sparkContext.broadcast({"definition": file.read()})
+
+
+def _encoded(codec: Codec, column: pa.Array) -> pa.ListArray:
+    rows = [np.array(codec.encode(text.as_py() or ""), np.int32) for text in column]
+    offsets = np.cumsum([0, *map(len, rows)]).astype(np.int32)
+    return pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate([*rows, np.zeros(0, np.int32)])))
+
+
+def _decoded(codec: Codec, column: pa.ListArray) -> pa.Array:
+    return pa.array([codec.decode(ids.values.to_numpy(zero_copy_only=False).astype(np.int64)) if ids.is_valid else ""
+                     for ids in column], pa.string())
+
+
 def codec_functions(spark: SparkSession, vocabulary: str) -> tuple[Callable, Callable]:
     """Column functions ``encode(text)`` and ``decode(ids)`` for a vocabulary file.
 
@@ -188,22 +204,35 @@ def codec_functions(spark: SparkSession, vocabulary: str) -> tuple[Callable, Cal
     no tokens, and no tokens decode to an empty text; texts of any length are encoded whole.
     Bytes that are not UTF-8 after decoding become U+FFFD.
     """
-    with open(vocabulary, encoding="utf-8") as file:
-        definition = spark.sparkContext.broadcast({"definition": file.read()})
+    definition = _ship(spark, vocabulary)
 
     @arrow_udf("array<int>")
     def encode(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         codec = _codec(definition)
         for column in columns:
-            rows = [np.array(codec.encode(text.as_py() or ""), np.int32) for text in column]
-            offsets = np.cumsum([0, *map(len, rows)]).astype(np.int32)
-            yield pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate([*rows, np.zeros(0, np.int32)])))
+            yield _encoded(codec, column)
 
     @arrow_udf("string")
     def decode(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         codec = _codec(definition)
         for column in columns:
-            yield pa.array([codec.decode(ids.values.to_numpy(zero_copy_only=False).astype(np.int64)) if ids.is_valid else ""
-                            for ids in column], pa.string())
+            yield _decoded(codec, column)
 
     return encode, decode
+
+
+def round_trip_function(spark: SparkSession, vocabulary: str) -> Callable:
+    """A column function of a text: its token ``ids`` and the text ``decoded`` from them.
+
+    It does what both ``codec_functions`` do one after the other, in one Python process instead of two.
+    """
+    definition = _ship(spark, vocabulary)
+
+    @arrow_udf("struct<ids:array<int>,decoded:string>")
+    def round_trip(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        codec = _codec(definition)
+        for column in columns:
+            ids = _encoded(codec, column)
+            yield pa.StructArray.from_arrays([ids, _decoded(codec, ids)], ["ids", "decoded"])
+
+    return round_trip

@@ -78,9 +78,8 @@ def unrepeated_documents(spark: SparkSession, tables: str) -> DataFrame:
 
 def encoded_documents(spark: SparkSession, tables: str) -> DataFrame:
     """Token count and digests of each document after byte-pair encoding and decoding."""
-    encode, decode = bpe.codec_functions(spark, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    coded = read_table(spark, tables, "documents").select("doc_id", encode("text").alias("ids"))
-    return (coded.select("doc_id", "ids", decode("ids").alias("decoded"))
+    coded = bpe.round_trip_function(spark, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    return (read_table(spark, tables, "documents").select("doc_id", coded("text").alias("coded")).select("doc_id", "coded.*")
             .select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
                     F.sha2(F.array_join("ids", ","), 256).alias("ids_sha256"),
                     F.sha2("decoded", 256).alias("decoded_sha256")))
