@@ -63,10 +63,10 @@ def uncontaminated(spark: SparkSession, docs: DataFrame, tables: str) -> DataFra
 @stage
 def tokenized(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Token ids of each document; ``intact`` says that they decode to the same text."""
-    encode, decode = bpe.codec_functions(spark, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    coded = docs.select("doc_id", "lang", "source", "text", encode("text").alias("tokens"))
-    return coded.select("doc_id", "lang", "source", F.size("tokens").cast("long").alias("n_tokens"), "tokens",
-                        (decode("tokens") == F.coalesce("text", F.lit(""))).alias("intact"))
+    coded = bpe.round_trip_function(spark, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    rows = docs.select("doc_id", "lang", "source", "text", coded("text").alias("coded"))
+    return rows.select("doc_id", "lang", "source", F.size("coded.ids").cast("long").alias("n_tokens"), F.col("coded.ids").alias("tokens"),
+                       (F.col("coded.decoded") == F.coalesce("text", F.lit(""))).alias("intact"))
 
 
 STAGES = [
