@@ -176,6 +176,14 @@ def borrower_latest(docs: DataFrame) -> DataFrame:
     )
 
 
+def loan_terms(docs: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    """Repayment terms and payout account of each application as plain columns; a null struct gives nulls."""
+    keep = keep or []
+    return docs.select(*keep, _borrower_key(), "doc.request.request_no", "doc.request.contract_amount",
+                       *[F.col(f"doc.request.schedule_base.{n}").alias(n) for n, _ in SCHEDULE_FIELDS],
+                       *[F.col(f"doc.request.loan_account.{n}").alias(n) for n, _ in ACCOUNT_FIELDS])
+
+
 # --- schema inference -------------------------------------------------------
 
 # Ship this module's code with the batch function, so executors need no installed package.

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.operators import documents as docs
+from tidewater.operators.applications import merged_applications, with_earlier
 from tidewater.sinks.batches import append_catalog_batch, read_or_empty, write_partitions
 from tidewater.sources.tables import read_table
 from tidewater.workspace import new_run_dir
@@ -65,6 +66,12 @@ def borrower_latest(spark: SparkSession, tables_dir: str) -> DataFrame:
     return docs.borrower_latest(docs.route(_parsed(spark, tables_dir)))
 
 
+def loan_applications(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per application, with resent messages merged and the borrower's earlier applications counted."""
+    parsed = docs.route(_parsed(spark, tables_dir, ["msg_id", "store_timestamp"]))
+    return with_earlier(merged_applications(parsed))
+
+
 def json_schema_infer(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Leaf paths and types over all decoded documents, to pin the streaming schema."""
     return docs.infer_paths(docs.decoded(_messages(spark, tables_dir), keep=["msg_id"]))
@@ -122,6 +129,13 @@ def append_borrowers_days(spark: SparkSession, tables_dir: str, table: str, days
     append_catalog_batch(spark, table, rows.select(*BORROWER_APPEND_COLUMNS, "batch_id"), location=location)
 
 
+def append_terms_days(spark: SparkSession, tables_dir: str, table: str, days: list[int] | None = None,
+                      location: str | None = None) -> None:
+    """Append the loan terms of the given days to catalog table ``table``, as ``append_borrowers_days`` does."""
+    parsed = docs.parse_documents(docs.decoded(_day_messages(spark, tables_dir, days), keep=["batch_id"]))
+    append_catalog_batch(spark, table, docs.loan_terms(docs.route(parsed), keep=["batch_id"]), location=location)
+
+
 def parquet_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The archive after every day was written and two days were written again."""
     archive = f"{new_run_dir(spark, 'archive')}/archive"
@@ -137,3 +151,10 @@ def catalog_table_append(spark: SparkSession, tables_dir: str) -> DataFrame:
     append_borrowers_days(spark, tables_dir, table, location=location)
     append_borrowers_days(spark, tables_dir, table, RETRIED_DAYS, location=location)
     return spark.table(table).select("batch_id", *BORROWER_APPEND_COLUMNS)
+
+
+def struct_flatten(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The catalog table of loan terms, one row per matching message, after every day was appended."""
+    table = f"loan_terms_{uuid.uuid4().hex[:10]}"
+    append_terms_days(spark, tables_dir, table, location=f"{new_run_dir(spark, 'catalog')}/{table}")
+    return spark.table(table).drop("batch_id")
