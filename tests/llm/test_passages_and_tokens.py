@@ -42,6 +42,7 @@ def test_repeated_passages_match_brute_force(spark):
     frame = spark.createDataFrame(rows, "doc_id long, text string")
     for window in (8, 50):
         assert sorted(tuple(r) for r in without_repeats(frame, window).collect()) == brute(rows, window)
+    assert sorted(tuple(r) for r in without_repeats(frame, 8, most=7, share=20).collect()) == brute(rows, 8)
     assert without_repeats(frame.where("false")).count() == 0
 
 

@@ -3,13 +3,19 @@
 A passage is a run of ``window`` words. Every passage has one seed: the run of half as
 many words in it with the smallest hash. Only passages whose seed occurs in
 several documents can recur, so the corpus is first read for seeds, which are
-few, and then only the places around recurring seeds are compared in full.
+few. Stretches of text around recurring seeds are then cut out, the passages in them that do recur are
+confirmed, and Aho-Corasick automata over the words of confirmed passages locate every occurrence.
+
+An automaton over all passages would grow with the corpus, so there is one for each group of seeds. A stretch only has
+to meet the automaton of its own seed. Where many stretches share a seed, several tasks build the same automaton
+and take a part of the stretches each.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 
+import ahocorasick
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -17,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
 from tidewater.llm.hashing import mixed, run_hashes, small_batches, text_bytes, word_hashes
-from tidewater.llm.tables import join_counted, saved
+from tidewater.llm.tables import saved
 from tidewater.operators.sizing import broadcast_if_small
 
 SURVEY = "doc_id long, seed long, n_words long, f1 long, f2 long"
@@ -60,25 +66,121 @@ def _survey(window: int):
     return run
 
 
-def _passages(window: int):
-    """Two hashes of every passage whose seed recurs, and its first word."""
+def _stretches(window: int):
+    """The text around each recurring seed, as word hashes: neighbouring passages with one seed make one stretch."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
             for batch in small_batches(whole, "text"):
                 hashes, _, _, first = word_hashes(*text_bytes(batch.column("text")), lower=False)
+                ids, seeds, places, words = [], [], [], []
                 for row, (a, b) in enumerate(zip(first[:-1], first[1:], strict=True)):
                     known = batch.column("seeds")[row].values.to_numpy(zero_copy_only=False).view(np.uint64)
-                    at = np.flatnonzero(np.isin(_seeds(hashes[a:b], window), known))
-                    if len(at):
-                        keys = [run_hashes(hashes[a:b], window, seed=s)[at].view(np.int64) for s in (31, 47)]
-                        doc = np.full(len(at), batch.column("doc_id")[row].as_py())
-                        yield pa.RecordBatch.from_arrays([*map(pa.array, (*keys, doc)), pa.array(at, pa.int32())],
-                                                         ["key", "check", "doc_id", "at"])
+                    own = _seeds(hashes[a:b], window)
+                    starts = np.flatnonzero(np.r_[True, own[1:] != own[:-1]])
+                    ends = np.r_[starts[1:], len(own)]
+                    recurs = np.isin(own[starts], known)
+                    for start, end in zip(starts[recurs].tolist(), ends[recurs].tolist(), strict=True):
+                        places.append(start)
+                        words.append(hashes[a + start:a + end - 1 + window].tobytes())
+                    seeds += own[starts[recurs]].view(np.int64).tolist()
+                    ids += [batch.column("doc_id")[row].as_py()] * int(recurs.sum())
+                yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(seeds, pa.int64()), pa.array(places, pa.int32()),
+                                                  pa.array(words, pa.binary())], ["doc_id", "seed", "at", "words"])
+
+    return run
+
+
+def _laid_out(column: pa.Array, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The words of all stretches, where each stretch begins, and the stretch and the first word of every passage."""
+    column = column.cast(pa.large_binary())
+    _, offsets, data = column.buffers()
+    first = np.frombuffer(offsets, np.int64)[column.offset:column.offset + len(column) + 1] // 8
+    words = np.frombuffer(data, np.uint64, count=int(first[-1]))[first[0]:]
+    first = first - first[0]
+    sizes = np.diff(first) - window + 1
+    rows = np.repeat(np.arange(len(sizes)), sizes)
+    return words, first, rows, np.arange(len(rows)) + rows * (window - 1)
+
+
+def _passages(window: int):
+    """Two hashes of every passage in the stretches."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows:
+                words, _, rows, at = _laid_out(batch.column("words"), window)
+                keys = [pa.array(run_hashes(words, window, seed=s)[at].view(np.int64)) for s in (31, 47)]
+                yield pa.RecordBatch.from_arrays([*keys, *(batch.column(c).take(pa.array(rows)) for c in ("seed", "doc_id"))],
+                                                 ["key", "check", "seed", "doc_id"])
 
     return run
 
 
+def _locate(window: int, most: int):
+    """Places of confirmed passages in stretches, found with automata of at most ``most`` passages, one after the other."""
+
+    def letters(words: np.ndarray) -> list[int]:
+        return (words >> np.uint64(32)).tolist()
+
+    def automata(sources: pa.Table) -> Iterator[ahocorasick.Automaton]:
+        automaton = ahocorasick.Automaton(ahocorasick.STORE_ANY, ahocorasick.KEY_SEQUENCE)
+        for source in sources.to_batches():
+            words, _, rows, at = _laid_out(source.column("source"), window)
+            keys, owners, spelled = run_hashes(words, window, seed=31).view(np.int64)[at].tolist(), source.column("owner").to_pylist(), letters(words)
+            confirmed = [set(k) for k in source.column("keys").to_pylist()]
+            for key, row, place in zip(keys, rows.tolist(), at.tolist(), strict=True):
+                if key in confirmed[row]:
+                    passage = tuple(spelled[place:place + window])
+                    # Letters are half a word's hash; the key tells passages apart that they do not.
+                    known = automaton.get(passage, None)
+                    if known is None:
+                        automaton.add_word(passage, {key: owners[row]})
+                    else:
+                        known[key] = owners[row]
+                    if len(automaton) == most:
+                        automaton.make_automaton()
+                        yield automaton
+                        automaton = ahocorasick.Automaton(ahocorasick.STORE_ANY, ahocorasick.KEY_SEQUENCE)
+        if len(automaton):
+            automaton.make_automaton()
+            yield automaton
+
+    def run(sources: pa.Table, stretches: pa.Table) -> pa.Table:
+        ids, places = [], []
+        for automaton in automata(sources):
+            for batch in stretches.to_batches(max_chunksize=10_000):
+                words, first, _, _ = _laid_out(batch.column("words"), window)
+                keys = run_hashes(words, window, seed=31).view(np.int64)
+                for doc_id, at, a, b in zip(batch.column("doc_id").to_pylist(), batch.column("at").to_pylist(), first[:-1].tolist(), first[1:].tolist(), strict=True):
+                    found = [at + end - window + 1 for end, known in automaton.iter(tuple(letters(words[a:b])))
+                             if known.get(int(keys[a + end - window + 1]), doc_id) < doc_id]
+                    if found:
+                        ids.append(doc_id)
+                        places.append(found)
+        return pa.table({"doc_id": pa.array(ids, pa.int64()), "places": pa.array(places, pa.list_(pa.int32()))})
+
+    return run
+
+
+def _occurrences(stretches: DataFrame, window: int, most: int, share: int) -> DataFrame:
+    """Where each document holds passages that a document with a smaller id holds too."""
+    confirmed = saved(stretches.mapInArrow(_passages(window), "key long, check long, seed long, doc_id long")
+                      .groupBy("key", "check", "seed").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"))
+                      .where("low < high").select("key", "seed", F.col("low").alias("doc_id")), "recurring-passages")
+    shards = max(1, -(-confirmed.count() // most))
+    shard = F.pmod(F.xxhash64("seed"), F.lit(shards)).alias("shard")
+    keys = broadcast_if_small(confirmed.groupBy("doc_id", "seed").agg(F.collect_set("key").alias("keys")))
+    sources = stretches.join(keys, ["doc_id", "seed"]).select(shard, F.col("doc_id").alias("owner"), F.col("words").alias("source"), "keys")
+    parts = broadcast_if_small(stretches.groupBy(shard).agg(F.ceil(F.count("*") / share).cast("int").alias("parts")))
+    known = keys.select("seed").distinct()
+    spread = (stretches.join(known, "seed", "left_semi").select(shard, "doc_id", "at", "words").join(parts, "shard")
+              .withColumn("part", F.pmod(F.xxhash64("doc_id", "at"), F.col("parts")).cast("int")).drop("parts"))
+    copied = sources.join(parts, "shard").withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))).drop("parts")
+    return (copied.groupBy("shard", "part").cogroup(spread.groupBy("shard", "part"))
+            .applyInArrow(_locate(window, most), "doc_id long, places array<int>"))
+
+
 def _cut(window: int):
     """A column function of text, removed places and whole copies: the words left, how many there were and how many went."""
 
@@ -114,7 +216,7 @@ def _cut(window: int):
     return cut
 
 
-def _repeats(docs: DataFrame, window: int) -> DataFrame:
+def _repeats(docs: DataFrame, window: int, most: int = 20_000, share: int = 50_000) -> DataFrame:
     """Places of repeated passages in each document that has any; ``copy`` marks those that go entirely."""
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     survey = saved(texts.mapInArrow(_survey(window), SURVEY), "seeds")
@@ -126,19 +228,15 @@ def _repeats(docs: DataFrame, window: int) -> DataFrame:
     recurring = seeds.groupBy("seed").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high")
     marks = saved(seeds.join(recurring.select("seed"), "seed", "left_semi")
                   .groupBy("doc_id").agg(F.collect_set("seed").alias("seeds")), "recurring-seeds")
-    passages = saved(texts.join(marks, "doc_id").select("doc_id", "text", "seeds")
-                     .mapInArrow(_passages(window), "key long, check long, doc_id long, at int"), "passages")
-    known = saved(passages.groupBy("key", "check")
-                  .agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"), F.count("*").alias("n"))
-                  .where("low < high").select("key", "check", "low", "n"), "recurring-passages")
-    places = saved(join_counted(passages, known, ["key", "check"], "n").where("doc_id > low")
-                   .groupBy("doc_id").agg(F.collect_set("at").alias("places"))
+    stretches = saved(texts.join(marks, "doc_id").select("doc_id", "text", "seeds")
+                      .mapInArrow(_stretches(window), "doc_id long, seed long, at int, words binary"), "stretches")
+    places = saved(_occurrences(stretches, window, most, share).groupBy("doc_id").agg(F.flatten(F.collect_list("places")).alias("places"))
                    .unionByName(copies.select("doc_id", F.lit(None).cast("array<int>").alias("places"))), "places")
     return places.select(F.col("doc_id").alias("repeat_id"), F.col("places").alias("repeat_places"),
                          F.col("places").isNull().alias("repeat_copy"))
 
 
-def without_repeats(docs: DataFrame, window: int = 50) -> DataFrame:
+def without_repeats(docs: DataFrame, window: int = 50, most: int = 20_000, share: int = 50_000) -> DataFrame:
     """Texts without the passages that a document with a smaller id also holds.
 
     ``docs`` has ``doc_id`` (long) and ``text``. Words are split at ASCII white space and compared unchanged.
@@ -149,11 +247,12 @@ def without_repeats(docs: DataFrame, window: int = 50) -> DataFrame:
     ``window`` words stay whole. A repeated row is treated like its first copy.
 
     Whole copies of a text are recognized by their fingerprint and go entirely,
-    so a large group of copies costs no more than one of them.
+    so a large group of copies costs no more than one of them. ``most`` bounds the passages of one automaton, and
+    ``share`` is about how many stretches of text one task searches; neither changes the result.
     """
     found = _cut(window)("text", "repeat_places", "repeat_copy")
     return (docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-            .join(_repeats(docs, window), F.col("doc_id") == F.col("repeat_id"), "left")
+            .join(_repeats(docs, window, most, share), F.col("doc_id") == F.col("repeat_id"), "left")
             .select("doc_id", found.alias("found")).select("doc_id", "found.*"))
 
 
