@@ -62,15 +62,9 @@ def append_catalog_batch(spark: SparkSession, table: str, df: DataFrame, batch_i
     loc = f" LOCATION '{location}'" if location else ""
     spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({ddl}, `{partition}` BIGINT) "
               f"USING parquet PARTITIONED BY (`{partition}`){loc}")
-    view = f"_tidewater_batch_{abs(hash((table, batch_id))) % 10**9}"
-    rows.select(*[f.name for f in cols], partition).createOrReplaceTempView(view)
-    names = ", ".join(f"`{f.name}`" for f in cols)
-    conf_key = "spark.sql.sources.partitionOverwriteMode"
-    before = spark.conf.get(conf_key, "static")
-    spark.conf.set(conf_key, "dynamic")
-    try:
-        spark.sql(f"INSERT OVERWRITE TABLE {table} PARTITION (`{partition}`) "
-                  f"SELECT /*+ REBALANCE(`{partition}`) */ {names}, `{partition}` FROM {view}")
-    finally:
-        spark.conf.set(conf_key, before)
-        spark.catalog.dropTempView(view)
+    # Written to the table's folder, because an INSERT replaces single partitions only under a setting of the whole session.
+    folder = spark.sql(f"DESCRIBE TABLE EXTENDED {table}").where("col_name = 'Location'").collect()[-1]["data_type"]
+    typed = rows.select(*[F.col(f"`{f.name}`").cast(f.dataType).alias(f.name) for f in spark.table(table).schema])
+    write_partitions(typed.hint("rebalance", F.col(partition)), folder, [partition])
+    spark.catalog.recoverPartitions(table)
+    spark.catalog.refreshTable(table)
