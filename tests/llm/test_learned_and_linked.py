@@ -4,12 +4,14 @@ All texts, labels and chat turns here are made up for the tests.
 """
 
 import itertools
+import pathlib
 import random
 
 import numpy as np
 
 from tidewater.llm import chat
 from tidewater.llm.language import drop_unreadable, language_of, learn_languages
+from tidewater.llm.tables import recorded
 from tidewater.llm.toxicity import Lexicon, learn_toxicity, toxicity_of
 from tidewater.llm.vectors import linked_vectors
 
@@ -99,6 +101,17 @@ def test_vector_links_match_brute_force(spark):
     assert all(got[r[0]] == (0, r[0]) for r in rows[len(sound):])
 
 
+def test_vector_tables_do_not_grow_with_the_pairs(spark):
+    vectors = np.random.default_rng(6).standard_normal((3000, 64)).astype(np.float32)
+    frame = spark.createDataFrame([(i, v.tolist(), 0) for i, v in enumerate(vectors)], "vec_id long, embedding array<float>, label int")
+    folders = []
+    with recorded(folders):
+        linked = linked_vectors(frame, part=100)
+    assert linked.where("n_links = 0").count() == 3000
+    stored = sum(f.stat().st_size for folder in folders for f in pathlib.Path(folder.removeprefix("file:")).rglob("*.parquet"))
+    assert stored < 2 * vectors.nbytes
+
+
 def cheapest(roles):
     best = None
     for chosen in itertools.product(range(4), repeat=len(roles)):

@@ -1,13 +1,15 @@
-"""Link embeddings that point almost the same way, exactly and without comparing all pairs.
+"""Link embeddings that point almost the same way, exactly, with each vector stored once.
 
 Unit vectors are rotated and split into blocks. If two vectors are close, their
 squared distance is small in at least one block, in proportion to the block's
-size. So each block is joined by range on its first coordinates, and what is close there is
-checked in full. A pair that several blocks find counts in the first of them.
+size. Neighbouring vectors are packed into tiles that know the range of each of their
+coordinates. Tiles are joined by range: two of them meet where they come close enough in all coordinates
+of some block, and their vectors are then compared in full.
 """
 
 from __future__ import annotations
 
+import hashlib
 import itertools
 from collections.abc import Iterator
 
@@ -15,12 +17,17 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tidewater.llm.components import components
 from tidewater.llm.tables import saved
 from tidewater.operators.sizing import broadcast_if_small
 
 SLACK = 1e-9
+SIDE_BITS = 20
+# Tiles that a task of the join holds at once, and how many parts the tiles have at least.
+HELD_TILES, LEAST_PARTS = 64, 8
+MEMBER = "id long, label int, key binary, size int, sides int"
 
 
 def rotation(size: int) -> np.ndarray:
@@ -39,94 +46,147 @@ def _reach(size: int, block: slice, cosine: float) -> float:
     return float(np.sqrt((2 - 2 * cosine) * (block.stop - block.start) / size) + SLACK)
 
 
-def _placed(blocks: int, cosine: float):
-    """Every vector in each cell of each block that its range touches."""
+def _units(vectors: np.ndarray) -> np.ndarray:
+    own = vectors.astype(np.float64)
+    own /= np.abs(own).max(1, keepdims=True)
+    return own / np.sqrt(np.einsum("ij,ij->i", own, own))[:, None]
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names = ["id", "label", "size", "block", "cell", "home", "vector"]
-        for batch in batches:
-            out: dict[str, list] = {n: [] for n in names}
-            columns = [batch.column(n).to_pylist() for n in ("id", "label", "vector", "axes")]
-            for one, label, vector, axes in zip(*columns, strict=True):
-                own = np.array(vector, np.float64)
-                unit = own / np.abs(own).max()
-                unit /= np.sqrt(unit @ unit)
-                turned = unit @ rotation_of(len(own))
-                for number, block in enumerate(_blocks(len(own), blocks)):
-                    reach = _reach(len(own), block, cosine)
-                    width = 4 * reach
-                    point = turned[block][:axes]
-                    low, high = np.floor((point - reach) / width), np.floor((point + reach) / width)
-                    home = tuple(np.floor(point / width))
-                    for cell in itertools.product(*[sorted({a, b}) for a, b in zip(low, high, strict=True)]):
-                        for name, value in zip(names, (one, label, len(own), number, ",".join(f"{c:.0f}" for c in cell),
-                                                       cell == home, unit.tobytes()), strict=True):
-                            out[name].append(value)
-            types = [pa.int64(), pa.int32(), pa.int32(), pa.int32(), pa.string(), pa.bool_(), pa.binary()]
-            yield pa.RecordBatch.from_arrays([pa.array(out[n], t) for n, t in zip(names, types, strict=True)], names)
-
-    turns: dict[int, np.ndarray] = {}
-
-    def rotation_of(size: int) -> np.ndarray:
+
+def _described(blocks: int, kind: str, with_vectors: bool):
+    """A digest of every vector and, where it can have links, its size and the sides of the axes it lies on."""
+
+    turns: dict[int, tuple[np.ndarray, np.ndarray]] = {}
+
+    def turn(size: int) -> tuple[np.ndarray, np.ndarray]:
+        """The first axes of each block in turn, and the value of each one's side."""
         if size not in turns:
-            turns[size] = rotation(size)
+            order = [b.start + i for i in range(size) for b in _blocks(size, blocks) if b.start + i < b.stop][:SIDE_BITS]
+            turns[size] = rotation(size)[:, order], 1 << np.arange(SIDE_BITS - 1, SIDE_BITS - 1 - len(order), -1)
         return turns[size]
 
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            column = batch.column("vector")
+            offsets, items = column.offsets.to_numpy(), column.values
+            values = items.fill_null(0).to_numpy(zero_copy_only=False).astype(kind) + 0.0
+            values[np.isnan(values)] = np.nan
+            missing = items.is_null().to_numpy(zero_copy_only=False)
+            keys: list[bytes | None] = [None] * len(column)
+            sizes, sides = np.zeros(len(column), np.int32), np.zeros(len(column), np.int32)
+            for i in np.flatnonzero(column.is_valid().to_numpy(zero_copy_only=False)):
+                a, b = offsets[i], offsets[i + 1]
+                holes = missing[a:b].tobytes() if missing[a:b].any() else b""
+                keys[i] = hashlib.blake2b(values[a:b].tobytes() + holes, digest_size=20).digest()
+                if not holes and np.isfinite(values[a:b]).all() and values[a:b].any():
+                    sizes[i] = b - a
+            sizes[~batch.column("label").is_valid().to_numpy(zero_copy_only=False)] = 0
+            for size in np.unique(sizes[sizes > 0]).tolist():
+                own = np.flatnonzero(sizes == size)
+                axes, worth = turn(size)
+                sides[own] = ((values[offsets[own][:, None] + np.arange(size)].astype(np.float64) @ axes) > 0) @ worth
+            out = [batch.column("id"), batch.column("label"), pa.array(keys, pa.binary()), pa.array(sizes), pa.array(sides)]
+            if with_vectors:
+                out.append(pa.array([values[a:b].tobytes() if n else None for a, b, n in zip(offsets[:-1], offsets[1:], sizes, strict=True)],
+                                    pa.binary()))
+            yield pa.RecordBatch.from_arrays(out, ["id", "label", "key", "size", "sides", "vector"][:len(out)])
+
     return run
 
 
-def _compared(blocks: int, cosine: float):
-    """Links of one part of a cell: how many each vector has, and enough of them to join the vectors."""
-
-    def run(table: pa.Table) -> pa.Table:
-        ids, weights = table["id"].to_numpy(), table["copies"].to_numpy()
-        size, number = table["size"][0].as_py(), table["block"][0].as_py()
-        units = np.frombuffer(b"".join(table["vector"].to_pylist()), np.float64).reshape(len(ids), size)
-        left = np.flatnonzero(table["left"].to_numpy(zero_copy_only=False))
-        right = np.flatnonzero(table["right"].to_numpy(zero_copy_only=False))
-        parts = _blocks(size, blocks)
-        turned = units @ rotation(size)
-        links: dict[int, int] = {}
-        edges = []
-        for first in range(0, len(left), 256):
-            own = left[first:first + 256]
-            near = units[own] @ units[right].T >= cosine - 1e-6
-            a, b = np.nonzero(near & (ids[own][:, None] < ids[right][None, :]))
-            a, b = own[a], right[b]
-            a, b = (x[np.einsum("ij,ij->i", units[a], units[b]) >= cosine] for x in (a, b))
-            gaps = (turned[a] - turned[b]) ** 2
-            within = np.stack([gaps[:, p].sum(1) <= _reach(size, p, cosine) ** 2 for p in parts[:number + 1]], 1)
-            counts = within[:, -1] & ~within[:, :-1].any(1)
-            a, b = a[counts], b[counts]
-            for x, y in ((a, b), (b, a)):
-                for i, n in zip(ids[x].tolist(), weights[y].tolist(), strict=True):
-                    links[i] = links.get(i, 0) + n
-            # One link for each vector on the right is enough to keep what this piece joins,
-            # together with those that tie the vectors on the left to each other.
-            edges += _joining(ids[a], ids[b])
-        rows = [(i, None, n) for i, n in links.items()] + [(a, b, 0) for a, b in set(edges)]
-        return pa.Table.from_arrays([pa.array([r[k] for r in rows], pa.int64()) for k in range(3)], ["a", "b", "links"])
+def _tile(blocks: int, cosine: float, kind: str):
+    """The vectors of one part of a cell as one row, with the range that each block's coordinates reach."""
+
+    def run(group: pa.Table) -> pa.Table:
+        size = group["size"][0].as_py()
+        vectors = np.frombuffer(b"".join(group["vector"].to_pylist()), kind).reshape(-1, size)
+        turned = _units(vectors) @ rotation(size)
+        low, high = turned.min(0), turned.max(0)
+        ranges = []
+        for block in _blocks(size, blocks):
+            half = _reach(size, block, cosine) / 2
+            ranges.append([{"low": a - half, "high": b + half} for a, b in zip(low[block].tolist(), high[block].tolist(), strict=True)])
+        return pa.table({
+            "label": group["label"][:1], "size": group["size"][:1],
+            "tile": pa.array([group["cell"][0].as_py() << 31 | group["part"][0].as_py()], pa.int64()),
+            "ranges": pa.array([ranges], pa.list_(pa.list_(pa.struct([("low", pa.float64()), ("high", pa.float64())])))),
+            "ids": pa.array([group["id"].to_numpy().tobytes()], pa.binary()),
+            "copies": pa.array([group["copies"].to_numpy().tobytes()], pa.binary()),
+            "vectors": pa.array([vectors.tobytes()], pa.binary())})
 
     return run
 
 
-def _joining(a: np.ndarray, b: np.ndarray) -> list[tuple[int, int]]:
-    """Of the given links, those that a walk needs to reach the same ends."""
-    root: dict[int, int] = {}
+TILE = ("label int, size int, tile long, ranges array<array<struct<low:double,high:double>>>, ids binary, copies binary, vectors binary")
+
+
+def _compared(cosine: float, kind: str):
+    """Links between two tiles, or within one: how many each vector has, and enough of them to join the vectors."""
+
+    def linked(one: np.ndarray, two: np.ndarray, rough: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
+        """Which pairs have the cosine. Single precision decides all but the close cases."""
+        slack = (one.shape[1] + 8) * 2.0 ** -22
+        close = rough[0] @ rough[1].T
+        near = close >= cosine + slack
+        a, b = np.nonzero((close >= cosine - slack) & ~near)
+        for at in range(0, len(a), 1 << 16):
+            x, y = a[at:at + (1 << 16)], b[at:at + (1 << 16)]
+            near[x, y] = np.einsum("ij,ij->i", one[x], two[y]) >= cosine
+        return near
+
+    def links(pair: dict) -> Iterator[tuple[np.ndarray, np.ndarray | None, np.ndarray]]:
+        size, same = pair["size"], pair["tile"] == pair["other_tile"]
+        ids, others = (np.frombuffer(pair[n], np.int64) for n in ("ids", "other_ids"))
+        copies, other_copies = (np.frombuffer(pair[n], np.int64) for n in ("copies", "other_copies"))
+        one, two = (_units(np.frombuffer(pair[n], kind).reshape(-1, size)) for n in ("vectors", "other_vectors"))
+        short, other_short = one.astype(np.float32), two.astype(np.float32)
+        counts, other_counts = np.zeros(len(ids), np.int64), np.zeros(len(others), np.int64)
+        group, edges = np.arange(len(others)), []
+        for first in range(0, len(ids), 256):
+            near = linked(one[first:first + 256], two, (short[first:first + 256], other_short))
+            a, b = np.nonzero(near)
+            # Within a tile every pair stands there twice, and every vector meets itself.
+            kept = (ids[first + a] != others[b]) & ((first + a < b) if same else True)
+            a, b = first + a[kept], b[kept]
+            counts += np.bincount(a, other_copies[b], len(ids)).astype(np.int64)
+            other_counts += np.bincount(b, copies[a], len(others)).astype(np.int64)
+            heads = np.flatnonzero(np.diff(a, prepend=-1))
+            for x, past in zip(heads.tolist(), [*heads[1:].tolist(), len(a)][:len(heads)], strict=True):
+                x, own = a[x], b[x:past]
+                if same:
+                    own = np.r_[x, own]
+                # One link to each group is enough, and the groups become one.
+                groups, at = np.unique(group[own], return_index=True)
+                edges += [(ids[x], others[y]) for y in own[at].tolist() if ids[x] != others[y]]
+                if len(groups) > 1:
+                    group[np.isin(group, groups)] = groups[0]
+        for own, n in ((ids, counts), (others, other_counts)):
+            yield own[n > 0], None, n[n > 0]
+        if edges:
+            ends = np.array(edges, np.int64)
+            yield ends[:, 0], ends[:, 1], np.zeros(len(ends), np.int64)
 
-    def find(x: int) -> int:
-        while root.setdefault(x, x) != x:
-            root[x] = root[root[x]]
-            x = root[x]
-        return x
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in range(batch.num_rows):
+                for a, b, n in links(batch.slice(row, 1).to_pylist()[0]):
+                    yield pa.RecordBatch.from_arrays([pa.array(a), pa.nulls(len(a), pa.int64()) if b is None else pa.array(b), pa.array(n)],
+                                                     ["a", "b", "links"])
+
+    return run
 
-    kept = []
-    for x, y in zip(a.tolist(), b.tolist(), strict=True):
-        one, two = find(x), find(y)
-        if one != two:
-            root[max(one, two)] = min(one, two)
-            kept.append((x, y))
-    return kept
+
+def _meeting(tiles: DataFrame) -> DataFrame:
+    """Every two tiles of one label and size that come within reach in some block, and each tile with itself.
+
+    All conditions are ranges, so Spark joins parts of the table with each other. Equal labels as a join key would
+    bring each label's tiles to one task, and copies of the tiles to disk.
+    """
+    others = tiles.select([F.col(c).alias(f"other_{c}") for c in tiles.columns])
+    overlap = F.zip_with("ranges", "other_ranges", lambda a, b: F.forall(
+        F.zip_with(a, b, lambda x, y: (x["low"] <= y["high"]) & (y["low"] <= x["high"])), lambda ok: ok))
+    return tiles.join(others, F.col("label").between(F.col("other_label"), F.col("other_label"))
+                      & F.col("size").between(F.col("other_size"), F.col("other_size"))
+                      & (F.col("tile") <= F.col("other_tile")) & F.exists(overlap, lambda ok: ok)).drop("ranges", "other_ranges")
 
 
 def linked_vectors(vectors: DataFrame, cosine: float = 0.98, blocks: int = 4, part: int = 2000) -> DataFrame:
@@ -139,38 +199,35 @@ def linked_vectors(vectors: DataFrame, cosine: float = 0.98, blocks: int = 4, pa
     nor do vectors of different length. Equal rows are links of each other;
     rows that repeat an id with equal vectors count once.
 
-    Equal vectors are compared once for all of them. Cells that hold more than
-    ``part`` vectors are split, each part meeting each other, so no task gets a whole hot cell;
-    labels with many vectors use cells of more dimensions.
+    Equal vectors are compared once for all of them. A tile holds about ``part`` vectors at most, and tasks
+    read the tiles they compare from the one saved table, so disk grows with the vectors and not with their pairs.
     """
-    rows = vectors.select(F.col("vec_id").cast("long").alias("vec_id"), F.col("embedding").cast("array<double>").alias("vector"),
-                          F.col("label").cast("int").alias("label")).distinct()
-    finite = F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
-    usable = rows.where(F.col("label").isNotNull() & (F.size("vector") > 0) & F.coalesce(finite, F.lit(False))
-                        & F.exists("vector", lambda x: x != 0))
-    nodes = saved(usable.groupBy("label", "vector").agg(F.min("vec_id").alias("id"), F.count("*").alias("copies")), "vectors")
-    crowd = nodes.groupBy("label").agg(
-        F.greatest(F.lit(1), F.least(F.lit(6), F.ceil(F.log2(F.count("*") / part)))).cast("int").alias("axes"))
-    cells = saved(nodes.join(broadcast_if_small(crowd), "label").select("id", "label", "vector", "axes")
-                  .mapInArrow(_placed(blocks, cosine),
-                              "id long, label int, size int, block int, cell string, home boolean, vector binary"), "cells")
-    place = ["label", "size", "block", "cell"]
-    parts = cells.groupBy(place).agg(F.ceil(F.count("*") / part).cast("int").alias("parts"))
-    own = F.pmod(F.xxhash64("id"), F.col("parts")).cast("int")
-    spread = (cells.join(parts, place).join(nodes.select("id", "copies"), "id")
-              .withColumns({"own": own, "other": F.explode(F.sequence(F.lit(0), F.col("parts") - 1))}))
-    # The left side of a comparison are vectors at home in the cell, the right side all that touch it.
-    lefts = spread.where("home").select(*place, "id", "copies", "vector", F.col("own").alias("row"), F.col("other").alias("column"),
-                                        F.lit(True).alias("left"), (F.col("own") == F.col("other")).alias("right"))
-    rights = spread.where("not (home and own = other)").select(
-        *place, "id", "copies", "vector", F.col("other").alias("row"), F.col("own").alias("column"),
-        F.lit(False).alias("left"), F.lit(True).alias("right"))
-    found = saved(lefts.unionByName(rights).groupBy(*place, "row", "column")
-                  .applyInArrow(_compared(blocks, cosine), "a long, b long, links long"), "vector-links")
+    single = isinstance(vectors.schema["embedding"].dataType.elementType, T.FloatType)
+    kind = "f4" if single else "f8"
+    rows = vectors.select(F.col("vec_id").cast("long").alias("id"), F.col("label").cast("int").alias("label"),
+                          F.col("embedding").cast(f"array<{'float' if single else 'double'}>").alias("vector"))
+    members = saved(rows.mapInArrow(_described(blocks, kind, False), MEMBER).distinct(), "vector-members")
+    nodes = saved(members.where("size > 0").groupBy("label", "key", "size", "sides")
+                  .agg(F.min("id").alias("id"), F.count("*").alias("copies")), "distinct-vectors")
+    # A label with many vectors is cut by more axes.
+    crowd = nodes.groupBy("label", "size").agg(
+        F.greatest(F.lit(0), F.least(F.lit(SIDE_BITS), F.ceil(F.log2(F.count("*") / part)))).cast("int").alias("axes"))
+    celled = (nodes.where("id is not null").join(broadcast_if_small(crowd), ["label", "size"])
+              .withColumn("cell", F.expr(f"shiftright(sides, {SIDE_BITS} - axes)").cast("long")))
+    parts = broadcast_if_small(celled.groupBy("label", "size", "cell").agg(F.ceil(F.count("*") / part).cast("int").alias("parts")))
+    placed = (celled.join(parts, ["label", "size", "cell"])
+              .select("label", "key", "id", "copies", "size", "cell", F.pmod(F.xxhash64("key"), F.col("parts")).cast("long").alias("part")))
+    once = (rows.mapInArrow(_described(blocks, kind, True), f"{MEMBER}, vector binary").where("size > 0")
+            .groupBy("label", "key").agg(F.any_value("vector").alias("vector")))
+    count = max(LEAST_PARTS, -(-(parts.agg(F.sum("parts")).first()[0] or 0) // HELD_TILES))
+    place = ["label", "size", "cell", "part"]
+    tiles = saved(once.join(placed, ["label", "key"]).repartition(count, *place).groupBy(*place)
+                  .applyInArrow(_tile(blocks, cosine, kind), TILE), "vector-tiles").coalesce(count)
+    found = saved(_meeting(tiles).mapInArrow(_compared(cosine, kind), "a long, b long, links long"), "vector-links")
     counts = found.where("b is null").groupBy(F.col("a").alias("id")).agg(F.sum("links").alias("links"))
     joined = components(found.where("b is not null").select("a", "b"))
     known = (nodes.join(counts, "id", "left").join(joined, "id", "left")
-             .select("label", "vector", "id", "copies", "links", "component"))
-    return (rows.join(known, ["label", "vector"], "left")
-            .select("vec_id", (F.coalesce("links", F.lit(0)) + F.coalesce("copies", F.lit(1)) - 1).alias("n_links"),
-                    F.coalesce("component", "id", "vec_id").alias("component_id")))
+             .select("label", "key", "id", "copies", "links", "component"))
+    return (members.join(known, ["label", "key"], "left")
+            .select(members["id"].alias("vec_id"), (F.coalesce("links", F.lit(0)) + F.coalesce("copies", F.lit(1)) - 1).alias("n_links"),
+                    F.coalesce("component", known["id"], members["id"]).alias("component_id")))
