@@ -3,7 +3,7 @@
 A loan message body is a UTF-8 JSON object whose ``zipBody`` string holds
 base64 of one complete gzip stream of a UTF-8 JSON object, the document. Spark
 has no gzip function, so this is the one step that runs in Python: an Arrow
-batched pandas UDF over the body column. It returns the document text, or the
+UDF over the body column. It returns the document text, or the
 stage that failed.
 """
 
@@ -14,8 +14,9 @@ import binascii
 import json
 import sys
 import zlib
+from collections.abc import Iterator
 
-import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -33,6 +34,8 @@ DECODED_TYPE = T.StructType([T.StructField("document", T.StringType()), T.Struct
 
 # Compressions a zipBody may carry: gzip (the default), a bare zlib stream, or none.
 CODECS = ("gzip", "zlib", "none")
+# Bodies whose documents a Python process holds at once.
+DECODED_ROWS = 100
 
 
 def _inflate(compressed: bytes, codec: str) -> bytes:
@@ -73,14 +76,13 @@ def decode_body(body: bytes | None, codec: str = "gzip") -> tuple[str | None, st
 
 
 def _decoder(codec: str):
-    @F.pandas_udf(DECODED_TYPE)
-    def decode_bodies(bodies: pd.Series) -> pd.DataFrame:
-        docs, reasons = [], []
-        for body in bodies:
-            doc, reason = decode_body(body, codec)
-            docs.append(doc)
-            reasons.append(reason)
-        return pd.DataFrame({"document": docs, "reason": reasons})
+    @F.arrow_udf(DECODED_TYPE)
+    def decode_bodies(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for column in columns:
+            for first in range(0, len(column), DECODED_ROWS):
+                decoded = [decode_body(body.as_py(), codec) for body in column.slice(first, DECODED_ROWS)]
+                yield pa.StructArray.from_arrays([pa.array([d[k] for d in decoded], pa.string()) for k in range(2)],
+                                                 ["document", "reason"])
     return decode_bodies
 
 
