@@ -5,10 +5,11 @@ import os
 import random
 import re
 
+import pyarrow as pa
 import tokenizers
 
 from tidewater.llm import queries
-from tidewater.llm.bpe import codec_functions
+from tidewater.llm.bpe import codec_functions, round_trip_function
 from tidewater.llm.passages import drop_repeats, without_repeats
 from tidewater.sources.tables import read_table
 
@@ -87,3 +88,11 @@ def test_registered_passages_of_whole_documents(spark, tables):
     found = queries.unrepeated_documents(spark, tables)
     assert found.columns == ["doc_id", "n_words", "n_removed", "kept_sha256"]
     assert sorted(tuple(r) for r in found.collect()) == [(i, n, gone, hashlib.sha256(kept.encode()).hexdigest()) for i, kept, n, gone in brute(rows, 50)]
+
+
+def test_tokens_leave_python_in_small_groups(spark):
+    texts = pa.array([f"made-up text {i} " * 500 for i in range(600)] + [None, ""])
+    coded = round_trip_function(spark, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    groups = list(coded.func(iter([texts])))
+    assert max(g.field("decoded").nbytes for g in groups) < 2 << 20
+    assert [t for g in groups for t in g.field("decoded").to_pylist()] == [t or "" for t in texts.to_pylist()]

@@ -196,6 +196,14 @@ def _decoded(codec: Codec, column: pa.ListArray) -> pa.Array:
                      for ids in column], pa.string())
 
 
+def _few(columns: Iterator[pa.Array], most: int = 1 << 20) -> Iterator[pa.Array]:
+    """Slices of the columns with about ``most`` bytes each, so that a process holds few texts and tokens at once."""
+    for column in columns:
+        rows = max(1, len(column) * most // max(1, column.nbytes))
+        for first in range(0, len(column), rows):
+            yield column.slice(first, rows)
+
+
 def codec_functions(spark: SparkSession, vocabulary: str) -> tuple[Callable, Callable]:
     """Column functions ``encode(text)`` and ``decode(ids)`` for a vocabulary file.
 
@@ -209,13 +217,13 @@ def codec_functions(spark: SparkSession, vocabulary: str) -> tuple[Callable, Cal
     @arrow_udf("array<int>")
     def encode(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         codec = _codec(definition)
-        for column in columns:
+        for column in _few(columns):
             yield _encoded(codec, column)
 
     @arrow_udf("string")
     def decode(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         codec = _codec(definition)
-        for column in columns:
+        for column in _few(columns):
             yield _decoded(codec, column)
 
     return encode, decode
@@ -231,7 +239,7 @@ def round_trip_function(spark: SparkSession, vocabulary: str) -> Callable:
     @arrow_udf("struct<ids:array<int>,decoded:string>")
     def round_trip(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         codec = _codec(definition)
-        for column in columns:
+        for column in _few(columns):
             ids = _encoded(codec, column)
             yield pa.StructArray.from_arrays([ids, _decoded(codec, ids)], ["ids", "decoded"])
 
