@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidewater.llm.hashing import small_batches, text_bytes
+from tidewater.llm.hashing import mixed, small_batches, text_bytes
 from tidewater.llm.tables import join_counted, saved
 
 LOWER = np.arange(256, dtype=np.uint8)
@@ -46,7 +46,7 @@ def _words(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     return words, row, np.searchsorted(np.flatnonzero(ENDS_PIECE[data]), starts) + row
 
 
-def _edges(texts: pa.Array, langs: pa.Array, longest: int) -> tuple[pa.Table, pa.Array]:
+def _edges(texts: pa.Array, langs: pa.Array, longest: int) -> tuple[pa.Table, np.ndarray]:
     """The edges of some texts with their counts, and the node each starts from. Where a piece ends, phrases of fewer words take their place."""
     words, row, piece = _words(texts)
     coded, langs = words.dictionary_encode(), langs.fill_null("und").dictionary_encode()
@@ -68,7 +68,11 @@ def _edges(texts: pa.Array, langs: pa.Array, longest: int) -> tuple[pa.Table, pa
     first = np.zeros(len(known), np.int64)
     first[codes[::-1]] = np.arange(len(codes))[::-1]
     spelled = [coded.dictionary.take(pa.array(c[first], mask=c[first] == none)) for c in columns]
-    nodes = pc.binary_join_element_wise(*spelled[:-1], SPACE, null_handling="skip")
+    # A node's hash follows from those of its words, so no node is spelled out for it.
+    worth = np.r_[_hashes(coded.dictionary), np.uint64(0)]
+    nodes = np.zeros(len(first), np.uint64)
+    for c in columns[:-1]:
+        nodes = mixed(nodes + worth[c[first]])
     return pa.table({"lang": langs.take(pa.array(row[first])),
                      "phrase": pc.binary_join_element_wise(*spelled, SPACE, null_handling="skip").cast(pa.string()),
                      "n": pa.array(np.bincount(codes, minlength=len(known)))}), nodes
@@ -84,9 +88,13 @@ def _cut(rows: pa.Table, size: int) -> pa.ChunkedArray:
                       pc.replace_substring_regex(rows["phrase"], " ?[^ ]*$", "", max_replacements=1), rows["phrase"])
 
 
-def _packed(rows: pa.Table, nodes: pa.Array, buckets: int) -> Iterator[pa.RecordBatch]:
-    """The rows of each bucket of nodes as one compressed table, which is much smaller to shuffle than its rows."""
-    bucket = pd.util.hash_array(nodes.to_numpy(zero_copy_only=False).astype(object), categorize=False) % np.uint64(buckets)
+def _hashes(texts: pa.Array) -> np.ndarray:
+    return pd.util.hash_array(texts.to_numpy(zero_copy_only=False).astype(object), categorize=False)
+
+
+def _packed(rows: pa.Table, nodes: np.ndarray, buckets: int) -> Iterator[pa.RecordBatch]:
+    """The rows of each bucket of node hashes as one compressed table, which is much smaller to shuffle than its rows."""
+    bucket = nodes % np.uint64(buckets)
     order = np.argsort(bucket, kind="stable")
     rows, bucket = rows.take(pa.array(order)).combine_chunks(), bucket[order]
     edges = np.r_[0, np.flatnonzero(np.diff(bucket)) + 1, len(bucket)]
@@ -119,7 +127,7 @@ def _flow(size: int, edges: bool, least: int, buckets: int):
             # Ends of shorter pieces meet the flow of longer runs that begin alike.
             rows = rows.set_column(1, "phrase", _cut(rows, words))
         rows = _summed(rows)
-        out.append(pa.Table.from_batches(_packed(rows, rows["phrase"].combine_chunks(), buckets)) if size > 1 else
+        out.append(pa.Table.from_batches(_packed(rows, _hashes(rows["phrase"].combine_chunks()), buckets)) if size > 1 else
                    rows.append_column("size", pa.array(np.zeros(len(rows)), pa.int32())))
         empty = pa.schema([("bucket", pa.int64()), ("rows", pa.binary()), *ROWS, ("size", pa.int32())]).empty_table()
         return pa.concat_tables([empty, *out], promote_options="default")
