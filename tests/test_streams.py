@@ -1,5 +1,7 @@
 """Streams: restarts and replays give the batch answer, caps hold, consumers resume."""
 
+import base64
+import gzip
 import os
 
 import pyarrow.parquet as pq
@@ -253,3 +255,14 @@ def test_partitioned_writes_give_each_folder_few_files(spark, scratch):
     write_partitions(rows, f"{scratch}/days", ["day", "batch_id"])
     assert len(glob.glob(f"{scratch}/days/day=*/batch_id=1/*.parquet")) == 5
     assert spark.read.parquet(f"{scratch}/days").count() == 4000
+
+
+def test_fanout_archives_every_document_of_a_large_batch(spark, scratch):
+    # Made-up messages; every fifth has no envelope.
+    packed = [base64.b64encode(gzip.compress(b'{"number": %d}' % i)).decode() for i in range(250)]
+    rows = [(str(i), "loans", 0, i, b"{}" if i % 5 == 0 else b'{"zipBody": "%s"}' % p.encode()) for i, p in enumerate(packed)]
+    messages = spark.createDataFrame(rows, "msg_id string, topic string, queue_id int, queue_offset long, body binary")
+    fanout_batch(scratch)(messages.withColumn("store_timestamp", F.timestamp_seconds("queue_offset")).coalesce(1), 0)
+    archived = {r.msg_id: r.document for r in spark.read.parquet(f"{scratch}/archive").collect()}
+    assert archived == {str(i): f'{{"number": {i}}}' for i in range(250) if i % 5}
+    assert spark.read.parquet(f"{scratch}/rejects").count() == 50
