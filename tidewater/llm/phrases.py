@@ -29,6 +29,8 @@ ENDS_PIECE = np.zeros(256, bool)
 ENDS_PIECE[list(b".,;:!?\n\x0b\x0c\r")] = True
 ENDS_WORD = ENDS_PIECE.copy()
 ENDS_WORD[list(b" \t")] = True
+# Phrases that are put together from their words, or hashed as Python strings, at a time.
+SPELLED = 1 << 16
 
 
 def _words(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
@@ -50,32 +52,45 @@ def _edges(texts: pa.Array, langs: pa.Array, longest: int) -> tuple[pa.Table, np
     """The edges of some texts with their counts, and the node each starts from. Where a piece ends, phrases of fewer words take their place."""
     words, row, piece = _words(texts)
     coded, langs = words.dictionary_encode(), langs.fill_null("und").dictionary_encode()
-    own, none = coded.indices.to_numpy().astype(np.int64), len(coded.dictionary)
+    del words
+    own, none = coded.indices.to_numpy(), len(coded.dictionary)
     columns = [own]
     for i in range(1, longest):
-        after = np.full(len(own), none)
-        same = np.flatnonzero(piece[i:] == piece[:-i])
-        after[same] = own[same + i]
+        after = np.full(len(own), none, np.int32)
+        np.copyto(after[:-i], own[i:], where=piece[i:] == piece[:-i])
         columns.append(after)
+    del piece
     key, kinds = langs.indices.to_numpy().astype(np.int64)[row], len(langs.dictionary)
     for column in columns:
         if kinds * (none + 1) >= 1 << 62:
-            key, known = pd.factorize(key)
-            kinds = len(known)
-        key, kinds = key * (none + 1) + column, kinds * (none + 1)
+            order, starts = _runs(key)
+            kinds = len(starts)
+            key[order] = np.repeat(np.arange(kinds), np.diff(starts, append=len(key)))
+        key *= none + 1
+        key += column
+        kinds *= none + 1
     # In order of words, neighbouring edges begin alike and are small when compressed.
-    codes, known = pd.factorize(key, sort=True)
-    first = np.zeros(len(known), np.int64)
-    first[codes[::-1]] = np.arange(len(codes))[::-1]
-    spelled = [coded.dictionary.take(pa.array(c[first], mask=c[first] == none)) for c in columns]
+    order, starts = _runs(key)
+    first, counts = order[starts], np.diff(starts, append=len(key))
+    del key, order, starts
+    columns, row = [c[first] for c in columns], row[first]
     # A node's hash follows from those of its words, so no node is spelled out for it.
     worth = np.r_[_hashes(coded.dictionary), np.uint64(0)]
     nodes = np.zeros(len(first), np.uint64)
     for c in columns[:-1]:
-        nodes = mixed(nodes + worth[c[first]])
-    return pa.table({"lang": langs.take(pa.array(row[first])),
-                     "phrase": pc.binary_join_element_wise(*spelled, SPACE, null_handling="skip").cast(pa.string()),
-                     "n": pa.array(np.bincount(codes, minlength=len(known)))}), nodes
+        nodes = mixed(nodes + worth[c])
+    phrases = [pa.array([], pa.string())]
+    for at in range(0, len(first), SPELLED):
+        spelled = [coded.dictionary.take(pa.array(c[at:at + SPELLED], mask=c[at:at + SPELLED] == none)) for c in columns]
+        phrases.append(pc.binary_join_element_wise(*spelled, SPACE, null_handling="skip").cast(pa.string()))
+    return pa.table({"lang": langs.take(pa.array(row)), "phrase": pa.concat_arrays(phrases), "n": pa.array(counts)}), nodes
+
+
+def _runs(key: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The places of all keys in sorted order, equal ones in their own, and where in it each distinct key begins."""
+    order = np.argsort(key, kind="stable")
+    own = key[order]
+    return order, np.flatnonzero(np.r_[np.ones(min(1, len(own)), bool), own[1:] != own[:-1]])
 
 
 def _size(phrases: pa.ChunkedArray) -> pa.ChunkedArray:
@@ -89,20 +104,22 @@ def _cut(rows: pa.Table, size: int) -> pa.ChunkedArray:
 
 
 def _hashes(texts: pa.Array) -> np.ndarray:
-    return pd.util.hash_array(texts.to_numpy(zero_copy_only=False).astype(object), categorize=False)
+    return np.concatenate([np.zeros(0, np.uint64)] + [
+        pd.util.hash_array(texts.slice(at, SPELLED).to_numpy(zero_copy_only=False).astype(object), categorize=False)
+        for at in range(0, len(texts), SPELLED)])
 
 
 def _packed(rows: pa.Table, nodes: np.ndarray, buckets: int) -> Iterator[pa.RecordBatch]:
     """The rows of each bucket of node hashes as one compressed table, which is much smaller to shuffle than its rows."""
     bucket = nodes % np.uint64(buckets)
     order = np.argsort(bucket, kind="stable")
-    rows, bucket = rows.take(pa.array(order)).combine_chunks(), bucket[order]
+    rows, bucket = rows.combine_chunks(), bucket[order]
     edges = np.r_[0, np.flatnonzero(np.diff(bucket)) + 1, len(bucket)]
     for a, b in zip(edges[:-1], edges[1:], strict=True):
         if a < b:
             sink = pa.BufferOutputStream()
             with pa.ipc.new_stream(sink, rows.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as out:
-                out.write_table(rows.slice(a, b - a))
+                out.write_table(rows.take(pa.array(order[a:b])))
             yield pa.RecordBatch.from_arrays([pa.array([int(bucket[a])]), pa.array([sink.getvalue().to_pybytes()])], ["bucket", "rows"])
 
 
@@ -150,7 +167,7 @@ def phrase_counts(docs: DataFrame, longest: int = 4, least: int = 30, bucket_cha
 
     def packed_edges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
-            for batch in small_batches(whole, "text", 8 << 20):
+            for batch in small_batches(whole, "text", 4 << 20):
                 yield from _packed(*_edges(batch.column("text"), batch.column("lang"), longest), buckets)
 
     packed, found = texts.mapInArrow(packed_edges, "bucket long, rows binary"), None
