@@ -6,11 +6,12 @@ All texts, labels and chat turns here are made up for the tests.
 import itertools
 import pathlib
 import random
+import tracemalloc
 
 import numpy as np
 
 from tidewater.llm import chat
-from tidewater.llm.language import drop_unreadable, language_of, learn_languages
+from tidewater.llm.language import BUCKET_BITS, LanguageModel, drop_unreadable, language_of, learn_languages
 from tidewater.llm.tables import recorded
 from tidewater.llm.toxicity import Lexicon, learn_toxicity, toxicity_of
 from tidewater.llm.vectors import linked_vectors
@@ -47,6 +48,19 @@ def distance(a, b):
     return row[-1]
 
 
+def test_guessing_needs_little_memory_beside_the_text():
+    model = LanguageModel(list("abcdefgh"), np.ones((1 << BUCKET_BITS, 8), np.float32), np.arange(8.0))
+    data = np.full(1 << 20, 97, np.uint8)
+    tracemalloc.start()
+    try:
+        labels, _ = model.guess(data, np.array([0, 400_000, len(data)]))
+        most = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert labels.tolist() == [7, 7]
+    assert most < 60 * len(data)
+
+
 def test_lexicon_finds_words_within_its_edits():
     rng = random.Random(2)
     terms = ["abba", "cabbage", "bandana", "abcabcabca"]

@@ -21,7 +21,7 @@ from tidewater.llm.hashing import small_batches, text_bytes
 
 BUCKET_BITS = 16
 SIZES = (2, 3, 4)
-MOST_BYTES = 1 << 20
+MOST_BYTES = 1 << 18
 
 # Bytes as features see them: A to Z lower-cased, every ASCII character that is no letter a space.
 SEEN = np.arange(256, dtype=np.uint32)
