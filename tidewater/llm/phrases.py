@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidewater.llm.hashing import mixed, small_batches, text_bytes
-from tidewater.llm.tables import join_counted, saved
+from tidewater.llm.tables import join_counted, saved, small_arrow_batches
 
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
@@ -31,6 +31,8 @@ ENDS_WORD = ENDS_PIECE.copy()
 ENDS_WORD[list(b" \t")] = True
 # Phrases that are put together from their words, or hashed as Python strings, at a time.
 SPELLED = 1 << 16
+# Shares of a bucket that are counted one after the other.
+SHARES = 4
 
 
 def _words(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
@@ -123,6 +125,20 @@ def _packed(rows: pa.Table, nodes: np.ndarray, buckets: int) -> Iterator[pa.Reco
             yield pa.RecordBatch.from_arrays([pa.array([int(bucket[a])]), pa.array([sink.getvalue().to_pybytes()])], ["bucket", "rows"])
 
 
+def _share(packed: pa.ChunkedArray, share: int) -> pa.Table:
+    """The rows of packed tables whose phrases are in one of ``SHARES`` shares by the first two bytes.
+
+    Phrases with the same first word are in the same share, so each share can be counted and shortened alone.
+    """
+    tables = [ROWS.empty_table()]
+    for one in packed:
+        rows = pa.ipc.open_stream(one.as_buffer()).read_all().cast(ROWS).combine_chunks()
+        data, at = text_bytes(rows["phrase"].combine_chunks())
+        second = np.where(np.diff(at) > 1, data[np.minimum(at[:-1] + 1, len(data) - 1)], ord(" "))
+        tables.append(rows.filter(pa.array((data[at[:-1]] ^ second) % SHARES == share)))
+    return pa.concat_tables(tables)
+
+
 def _summed(rows: pa.Table) -> pa.Table:
     return rows.group_by(["lang", "phrase"], use_threads=False).aggregate([("n", "sum")]).rename_columns(ROWS.names)
 
@@ -135,15 +151,18 @@ def _flow(size: int, edges: bool, least: int, buckets: int):
     """
 
     def run(group: pa.Table) -> pa.Table:
-        rows = pa.concat_tables([pa.ipc.open_stream(x.as_buffer()).read_all().cast(ROWS) for x in group["rows"]])
-        out = []
-        for words in [size + 1, size] if edges else [size]:
-            rows = _summed(rows)
-            often = rows.filter(pc.and_(pc.equal(_size(rows["phrase"]), words), pc.greater_equal(rows["n"], least)))
-            out.append(often.append_column("size", pa.array(np.full(len(often), words), pa.int32())))
-            # Ends of shorter pieces meet the flow of longer runs that begin alike.
-            rows = rows.set_column(1, "phrase", _cut(rows, words))
-        rows = _summed(rows)
+        out, shorter = [], []
+        for share in range(SHARES):
+            rows = _share(group["rows"], share)
+            for words in [size + 1, size] if edges else [size]:
+                rows = _summed(rows)
+                often = rows.filter(pc.and_(pc.equal(_size(rows["phrase"]), words), pc.greater_equal(rows["n"], least)))
+                out.append(often.append_column("size", pa.array(np.full(len(often), words), pa.int32())))
+                # Ends of shorter pieces meet the flow of longer runs that begin alike.
+                rows = rows.set_column(1, "phrase", _cut(rows, words))
+            shorter.append(_summed(rows))
+        rows = pa.concat_tables(shorter)
+        del shorter
         out.append(pa.Table.from_batches(_packed(rows, _hashes(rows["phrase"].combine_chunks()), buckets)) if size > 1 else
                    rows.append_column("size", pa.array(np.zeros(len(rows)), pa.int32())))
         empty = pa.schema([("bucket", pa.int64()), ("rows", pa.binary()), *ROWS, ("size", pa.int32())]).empty_table()
@@ -172,9 +191,10 @@ def phrase_counts(docs: DataFrame, longest: int = 4, least: int = 30, bucket_cha
 
     packed, found = texts.mapInArrow(packed_edges, "bucket long, rows binary"), None
     for size in range(longest - 1, 0, -1):
-        flow = saved(packed.groupBy("bucket").applyInArrow(
-            _flow(size, size == longest - 1, least, buckets), "bucket long, rows binary, lang string, phrase string, n long, size int"),
-            "phrase-flow")
+        with small_arrow_batches(docs.sparkSession):
+            flow = saved(packed.groupBy("bucket").applyInArrow(
+                _flow(size, size == longest - 1, least, buckets), "bucket long, rows binary, lang string, phrase string, n long, size int"),
+                "phrase-flow")
         packed = flow.where("rows is not null").select("bucket", "rows")
         own = flow.where("rows is null").select("lang", "phrase", "size", "n")
         found = own if found is None else found.unionByName(own)

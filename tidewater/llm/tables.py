@@ -11,9 +11,23 @@ from pyspark.sql import functions as F
 from tidewater.workspace import new_run_dir
 
 
+# Spark's own limit of 64 MB for each batch of rows that goes to Python is met several times over in every task:
+# the batch itself, its copy on the way, and in Python the batch before it.
+BATCH_LIMIT, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", "4m"
 _recorded: list[list[str]] = []
 
 
+@contextmanager
+def small_arrow_batches(spark: SparkSession) -> Iterator[None]:
+    """Send rows to Python in batches of ``BATCH_BYTES`` while jobs run in here. No result depends on it."""
+    before = spark.conf.get(BATCH_LIMIT)
+    spark.conf.set(BATCH_LIMIT, BATCH_BYTES)
+    try:
+        yield
+    finally:
+        spark.conf.set(BATCH_LIMIT, before)
+
+
 @contextmanager
 def recorded(folders: list[str]) -> Iterator[None]:
     """Add the folder of every table that is saved meanwhile to ``folders``."""
