@@ -5,6 +5,9 @@ stage takes the session, the documents that the one before it kept, and the fold
 Every stage is written as Parquet to the shared checkpoint folder and read
 again, so a failure repeats one stage at most. A stage may only start once the result of the one before it is
 written: it first deletes the intermediate tables which that result was made from.
+
+Texts are long, so the stages set the session's limit for batches of rows that go to Python to ``BATCH_BYTES``.
+It stays set, as a stage's result is computed only when it is written.
 """
 
 from __future__ import annotations
@@ -17,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.llm import bpe, contamination, jaccard, language, passages
-from tidewater.llm.tables import discard, recorded, saved
+from tidewater.llm.tables import BATCH_BYTES, BATCH_LIMIT, discard, recorded, saved
 from tidewater.sources.tables import read_table
 
 
@@ -31,6 +34,7 @@ def stage(step: Stage) -> Stage:
     @functools.wraps(step)
     def run_step(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
         discard(spark, behind)
+        spark.conf.set(BATCH_LIMIT, BATCH_BYTES)
         with recorded(behind):
             return step(spark, docs, tables)
     return run_step

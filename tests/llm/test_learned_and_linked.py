@@ -9,10 +9,11 @@ import random
 import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 
 from tidewater.llm import chat
 from tidewater.llm.language import BUCKET_BITS, LanguageModel, drop_unreadable, language_of, learn_languages
-from tidewater.llm.tables import recorded
+from tidewater.llm.tables import BATCH_LIMIT, recorded, small_arrow_batches
 from tidewater.llm.toxicity import Lexicon, learn_toxicity, toxicity_of
 from tidewater.llm.vectors import linked_vectors
 
@@ -186,6 +187,30 @@ def test_pipeline_keeps_clean_documents(spark, tables):
     assert len({r.doc_id for r in rows}) == len(rows) and 0.6 * docs < len(rows) < docs and all(r.intact and r.n_tokens for r in rows)
 
 
+def test_stages_send_long_texts_to_python_in_small_batches(spark):
+    import corpus_pipeline
+
+    def sizes(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([pa.array([batch.nbytes])], ["bytes"])
+
+    before = spark.conf.get(BATCH_LIMIT)
+    try:
+        measured = corpus_pipeline.stage(lambda spark, docs, tables: docs.mapInArrow(sizes, "bytes long"))
+        docs = spark.range(0, 9000, 1, 1).selectExpr("repeat('word ', 400) as text")
+        found = [r.bytes for r in measured(spark, docs, "").collect()]
+    finally:
+        spark.conf.set(BATCH_LIMIT, before)
+    assert sum(found) >= 9000 * 2000 and max(found) < 5 << 20
+
+
+def test_small_batches_end_with_their_block(spark):
+    before = spark.conf.get(BATCH_LIMIT)
+    with small_arrow_batches(spark):
+        assert spark.conf.get(BATCH_LIMIT) != before
+    assert spark.conf.get(BATCH_LIMIT) == before
+
+
 def test_nothing_to_learn_from(spark):
     docs = spark.createDataFrame([(1, "some words", None, 0), (2, None, "en", 0), (3, "--", "en", 0)], "doc_id long, text string, lang string, toxic int")
     for own in (docs, docs.where("false")):
