@@ -205,10 +205,15 @@ def test_stages_send_long_texts_to_python_in_small_batches(spark):
 
 
 def test_small_batches_end_with_their_block(spark):
-    before = spark.conf.get(BATCH_LIMIT)
-    with small_arrow_batches(spark):
-        assert spark.conf.get(BATCH_LIMIT) != before
-    assert spark.conf.get(BATCH_LIMIT) == before
+    # A pipeline stage leaves its own small limit in the session, so start from a known one.
+    session_limit = spark.conf.get(BATCH_LIMIT)
+    spark.conf.set(BATCH_LIMIT, "32m")
+    try:
+        with small_arrow_batches(spark):
+            assert spark.conf.get(BATCH_LIMIT) == "4m"
+        assert spark.conf.get(BATCH_LIMIT) == "32m"
+    finally:
+        spark.conf.set(BATCH_LIMIT, session_limit)
 
 
 def test_nothing_to_learn_from(spark):
